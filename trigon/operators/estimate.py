@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from trigon.functions.estimators import scale_factor, scaled_estimate
 from trigon.functions.hashing import HASH_SPACE, priority_hash
-from trigon.operators.graph import _by, canonical_edges, combine_rows, triangle_counts_by
+from trigon.operators.graph import _by, canonical_edges, combine_rows, triangle_counts_by, triangle_counts_by_max
 from trigon.operators.sampling import (
     SLACK_SIGMAS,
     SampleHistory,
-    _guard,
     check_capacity,
+    priority_sample,
     sample_history,
-    shifted,
     with_priority,
 )
 
@@ -32,12 +31,44 @@ def phase(total, prev_total, capacity) -> F.Column:
     )
 
 
+def _triangle_spans(hist: SampleHistory, by=None) -> DataFrame:
+    """Triangles ever sampled, counted per (entry_idx, exit_idx) span.
+
+    A triangle is in the sample after batch i when all three edges are, so it
+    enters with its last edge (largest entry) and leaves with its first
+    evicted edge (smallest exit). Triangles are listed once over the edges
+    that are ever sampled, never once per batch.
+    """
+    b = _by(by)
+    e = hist.members.select(*b, "src", "dst", "entry_idx", (-F.col("exit_idx")).alias("neg_exit"))
+    spans = triangle_counts_by_max(e, ["entry_idx", "neg_exit"], b)
+    return spans.select(*b, "entry_idx", (-F.col("neg_exit")).alias("exit_idx"), "triangles").where(
+        F.col("entry_idx") <= F.col("exit_idx")
+    )
+
+
 def history_triangles(hist: SampleHistory, by=None) -> DataFrame:
-    """Triangles in the sample after every batch with new edges: by..., batch_idx, sample_triangles."""
+    """Per batch with new edges: by..., batch_idx, sample_triangles, gained, lost.
+
+    ``gained`` counts triangles entering at the batch and ``lost`` those that
+    left at it; the running sum of their difference is the sample count.
+    """
     b = _by(by)
-    tau = triangle_counts_by(hist.samples.select(*b, "batch_idx", "src", "dst"), [*b, "batch_idx"])
-    return hist.sizes.select(*b, "batch_idx").join(tau, [*b, "batch_idx"], "left").select(
-        *b, "batch_idx", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("sample_triangles")
+    spans = _triangle_spans(hist, b)
+    enter = spans.groupBy(*b, F.col("entry_idx").alias("batch_idx")).agg(F.sum("triangles").alias("gained"))
+    leave = spans.groupBy(*b, (F.col("exit_idx") + 1).alias("batch_idx")).agg(F.sum("triangles").alias("lost"))
+    w = Window.partitionBy(*b).orderBy("batch_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        hist.sizes.select(*b, "batch_idx")
+        .join(enter, [*b, "batch_idx"], "left")
+        .join(leave, [*b, "batch_idx"], "left")
+        .select(
+            *b,
+            "batch_idx",
+            F.coalesce("gained", F.lit(0)).cast("bigint").alias("gained"),
+            F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost"),
+        )
+        .withColumn("sample_triangles", F.sum(F.col("gained") - F.col("lost")).over(w).cast("bigint"))
     )
 
 
@@ -76,42 +107,35 @@ def report_from_history(hist: SampleHistory, rounding="result", by=None) -> Data
 
 
 def estimate_triangles(edges: DataFrame, capacity: int, seed, rounding="result") -> DataFrame:
-    """One report row for a whole graph of distinct edges (src < dst)."""
-    one = edges.select("src", "dst", F.lit(0).cast("bigint").alias("batch_id"))
-    rep = estimate_history(one, capacity, seed, rounding).select(*REPORT_COLUMNS)
-    zero = edges.sparkSession.createDataFrame(
-        [(0, 0, 0, 1.0, 0)],
-        "total_edges bigint, sample_edges bigint, sample_triangles bigint, xi double, estimate bigint",
+    """One report row for a whole graph of distinct edges (src < dst); zeros when it is empty."""
+    m = check_capacity(capacity)
+    sample = priority_sample(edges, m, seed).select("src", "dst")
+    counts = combine_rows(
+        edges.agg(F.count(F.lit(1)).alias("total_edges")),
+        triangle_counts_by(sample).select(F.col("triangles").alias("sample_triangles")),
+    )
+    xi = scale_factor("total_edges", F.lit(m))
+    return counts.select(
+        "total_edges",
+        F.least("total_edges", F.lit(m)).cast("bigint").alias("sample_edges"),
+        "sample_triangles",
+        xi.alias("xi"),
+        scaled_estimate(xi, F.col("sample_triangles"), rounding).alias("estimate"),
     )
-    # An empty graph has no batch and so no report row; it reports zeros instead.
-    both = rep.withColumn("_o", F.lit(1)).unionByName(zero.withColumn("_o", F.lit(0)))
-    return both.agg(F.max_by(F.struct(*REPORT_COLUMNS), "_o").alias("r")).select("r.*")
 
 
 def sample_triangle_delta(hist: SampleHistory, by=None) -> DataFrame:
-    """Per batch: triangles before, gained through admitted edges, lost through evicted ones, after.
-
-    ``gained = after - common`` and ``lost = before - common``, where common
-    counts the triangles of the edges kept in both samples.
-    """
+    """Per batch: sampled triangles before, gained through admitted edges, lost through evicted ones, after."""
     b = _by(by)
-    tau = history_triangles(hist, b)
-    both = hist.samples.select(*b, "batch_idx", "src", "dst").join(
-        shifted(hist.samples, b), [*b, "batch_idx", "src", "dst"]
-    )
-    common = triangle_counts_by(both, [*b, "batch_idx"]).withColumnRenamed("triangles", "common")
-    before = tau.select(*b, (F.col("batch_idx") + 1).alias("batch_idx"), F.col("sample_triangles").alias("before"))
     return (
         hist.sizes.select(*b, "batch_idx", "batch_id")
-        .join(tau, [*b, "batch_idx"])
-        .join(before, [*b, "batch_idx"], "left")
-        .join(common, [*b, "batch_idx"], "left")
+        .join(history_triangles(hist, b), [*b, "batch_idx"])
         .select(
             *b,
             "batch_id",
-            F.coalesce("before", F.lit(0)).cast("bigint").alias("before"),
-            (F.col("sample_triangles") - F.coalesce("common", F.lit(0))).cast("bigint").alias("gained"),
-            (F.coalesce("before", F.lit(0)) - F.coalesce("common", F.lit(0))).cast("bigint").alias("lost"),
+            (F.col("sample_triangles") - F.col("gained") + F.col("lost")).alias("before"),
+            "gained",
+            "lost",
             F.col("sample_triangles").alias("after"),
         )
     )

@@ -106,24 +106,29 @@ def oriented_edges(edges: DataFrame, by=None, attrs: Sequence[str] = ()) -> Data
     )
 
 
-def _pivots(edges: DataFrame, by, attr: str | None, heavy_degree: int, salts: int) -> DataFrame:
+def _attrs(attr) -> list[str]:
+    if attr is None:
+        return []
+    return [attr] if isinstance(attr, str) else list(attr)
+
+
+def _pivots(edges: DataFrame, by, attr, heavy_degree: int, salts: int) -> DataFrame:
     """One row per oriented edge (u, v) with the out-lists needed to close its triangles.
 
     ``rest`` holds the part of out(u) ranked above v and ``nb_v`` holds out(v);
-    their common ids are the third vertices. Entries are structs ``(d, w[, a])``
-    sorted by rank, where ``a`` is the edge attribute when one is asked for.
+    their common ids are the third vertices. Entries are structs ``(d, w, a0, a1...)``
+    sorted by rank, where ``a<i>`` are the edge attributes asked for.
     """
     b = _by(by)
-    o = oriented_edges(edges, b, [attr] if attr else [])
+    attrs = _attrs(attr)
+    o = oriented_edges(edges, b, attrs)
     fields = [F.col("dv").alias("d"), F.col("v").alias("w")]
-    if attr:
-        fields.append(F.col(attr).alias("a"))
+    fields += [F.col(a).alias(f"a{i}") for i, a in enumerate(attrs)]
     out = o.groupBy(*b, "u").agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("nb"), F.first("du").alias("du")
     )
     cols = [*b, "u", F.col("e.w").alias("v"), F.col("e.d").alias("dv")]
-    if attr:
-        cols.append(F.col("e.a").alias("a"))
+    cols += [F.col(f"e.a{i}").alias(f"a{i}") for i in range(len(attrs))]
     piv = (
         out.select(*b, "u", "nb", F.posexplode("nb").alias("pos", "e"))
         .select(*cols, F.slice("nb", F.col("pos") + 2, F.size("nb") - F.col("pos") - 1).alias("rest"))
@@ -148,28 +153,33 @@ def _common_ids(p: DataFrame) -> Column:
     return F.array_intersect(F.transform("rest", lambda x: x["w"]), F.transform("nb_v", lambda x: x["w"]))
 
 
-def _common_with_attr(p: DataFrame) -> Column:
-    """Third vertices with the largest attribute of the triangle's three edges.
+def _with_common_attrs(p: DataFrame, n_attrs: int) -> DataFrame:
+    """Adds ``common``: third vertices with, per attribute, the largest value over the three edges.
 
     Both lists hold distinct ids, so after sorting their union by id the common
-    ids are exactly the adjacent equal pairs.
+    ids are exactly the adjacent equal pairs. The sorted union is its own
+    column so that the lambdas below read it instead of re-sorting it.
     """
-    merged = F.array_sort(
-        F.concat(
-            F.transform("rest", lambda x: F.struct(x["w"].alias("w"), x["a"].alias("a"))),
-            F.transform("nb_v", lambda x: F.struct(x["w"].alias("w"), x["a"].alias("a"))),
-        )
-    )
+    def entry(x):
+        return F.struct(x["w"].alias("w"), *[x[f"a{i}"].alias(f"a{i}") for i in range(n_attrs)])
+
+    q = p.withColumn("_merged", F.array_sort(F.concat(F.transform("rest", entry), F.transform("nb_v", entry))))
+    merged = F.col("_merged")
     idx = F.when(F.size(merged) >= 2, F.sequence(F.lit(0), F.size(merged) - 2)).otherwise(
         F.array().cast("array<int>")
     )
     hits = F.filter(idx, lambda i: merged[i]["w"] == merged[i + 1]["w"])
-    return F.transform(
+    common = F.transform(
         hits,
         lambda i: F.struct(
-            merged[i]["w"].alias("w"), F.greatest(F.col("a"), merged[i]["a"], merged[i + 1]["a"]).alias("a")
+            merged[i]["w"].alias("w"),
+            *[
+                F.greatest(F.col(f"a{k}"), merged[i][f"a{k}"], merged[i + 1][f"a{k}"]).alias(f"a{k}")
+                for k in range(n_attrs)
+            ],
         ),
     )
+    return q.withColumn("common", common)
 
 
 def combine_rows(*frames: DataFrame) -> DataFrame:
@@ -209,25 +219,28 @@ def list_triangles(edges: DataFrame, by=None, heavy_degree: int = HEAVY_DEGREE,
     return t.select(*b, F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"))
 
 
-def triangles_with_max(edges: DataFrame, attr: str, by=None, heavy_degree: int = HEAVY_DEGREE,
+def triangles_with_max(edges: DataFrame, attr, by=None, heavy_degree: int = HEAVY_DEGREE,
                        salts: int = HEAVY_SALTS) -> DataFrame:
-    """Each triangle once as ``a < b < c`` with the largest ``attr`` of its three edges."""
+    """Each triangle once as ``a < b < c`` with, per attribute, the largest value of its three edges."""
     b = _by(by)
-    p = _pivots(edges, b, attr, heavy_degree, salts)
-    t = p.select(*b, "u", "v", F.explode(_common_with_attr(p)).alias("x")).select(
-        *b, F.array_sort(F.array("u", "v", "x.w")).alias("t"), F.col("x.a").alias(attr)
+    attrs = _attrs(attr)
+    p = _with_common_attrs(_pivots(edges, b, attrs, heavy_degree, salts), len(attrs))
+    t = p.select(*b, "u", "v", F.explode("common").alias("x")).select(
+        *b, F.array_sort(F.array("u", "v", "x.w")).alias("t"),
+        *[F.col(f"x.a{i}").alias(a) for i, a in enumerate(attrs)],
     )
-    return t.select(*b, F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"), attr)
+    return t.select(*b, F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"), *attrs)
 
 
-def triangle_counts_by_max(edges: DataFrame, attr: str, by=None, heavy_degree: int = HEAVY_DEGREE,
+def triangle_counts_by_max(edges: DataFrame, attr, by=None, heavy_degree: int = HEAVY_DEGREE,
                            salts: int = HEAVY_SALTS) -> DataFrame:
-    """Number of triangles per group and per largest ``attr`` of their edges, without listing them."""
+    """Triangles per group and per largest attribute values of their edges, without listing them."""
     b = _by(by)
-    p = _pivots(edges, b, attr, heavy_degree, salts)
+    attrs = _attrs(attr)
+    p = _with_common_attrs(_pivots(edges, b, attrs, heavy_degree, salts), len(attrs))
     return (
-        p.select(*b, F.explode(F.transform(_common_with_attr(p), lambda x: x["a"])).alias(attr))
-        .groupBy(*b, attr)
+        p.select(*b, F.explode("common").alias("x"))
+        .groupBy(*b, *[F.col(f"x.a{i}").alias(a) for i, a in enumerate(attrs)])
         .agg(F.count(F.lit(1)).alias("triangles"))
     )
 

@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigon.config import materialize
 from trigon.functions.hashing import HASH_SPACE, priority_hash, unit_hash
 from trigon.operators.graph import _by
 
@@ -76,85 +77,127 @@ def _guard(total: Column, capacity: int, sigmas: float | None) -> Column:
 
 @dataclass
 class SampleHistory:
-    """``samples``: one row per (group, batch with new edges, edge in the sample after it).
+    """Every edge that is ever in a sample, with the batches it stays in.
 
-    Columns: by..., batch_idx, batch_id, src, dst, h, edge_batch. ``sizes`` is
+    ``members``: by..., src, dst, h, entry_idx, exit_idx. An edge is in the
+    sample after the batch with index i (batches with new edges, numbered
+    from 0) exactly when ``entry_idx <= i <= exit_idx``: the threshold only
+    falls, so an edge that leaves never comes back. ``sizes`` is
     :func:`prefix_sizes` of the input.
     """
 
-    samples: DataFrame
+    members: DataFrame  # by..., src, dst, h, entry_idx, exit_idx, last_idx
     sizes: DataFrame
     capacity: int
 
 
-def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float | None = SLACK_SIGMAS) -> SampleHistory:
-    """The priority sample after every batch with new edges.
+def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLACK_SIGMAS) -> SampleHistory:
+    """The priority sample after every batch with new edges, as membership ranges.
 
     ``edges`` holds distinct edges per group with ``batch_id`` (the edge's
-    first batch) and priority ``h``.
+    first batch) and priority ``h``. While ``t <= M`` every edge is in the
+    sample. For each later batch the M smallest priorities of its prefix are
+    ranked among the rows that pass the guard, about ``M + slack`` rows per
+    batch, however large t grows. A batch whose guard kept fewer than M rows
+    (vanishingly rare) is ranked over its whole prefix instead; that branch
+    is planned lazily and is empty in practice.
     """
     m = check_capacity(capacity)
     b = _by(by)
-    sizes = prefix_sizes(edges, b)
-    own = sizes.select(*b, "batch_id", F.col("batch_idx").alias("own_idx"), "last_idx",
-                       _guard(F.col("total_edges"), m, sigmas).alias("own_g"))
-    later = sizes.select(*b, "batch_idx", F.col("batch_id").alias("at_batch"),
-                         _guard(F.col("total_edges"), m, sigmas).alias("g"))
-    admitted = edges.select(*b, "src", "dst", "h", "batch_id").join(own, [*b, "batch_id"]).where(
-        F.col("h") < F.col("own_g")
+    group = Window.partitionBy(*b)
+    sizes = prefix_sizes(edges, b).withColumn(
+        "full_from", F.min(F.when(F.col("total_edges") > m, F.col("batch_idx"))).over(group)
     )
-    cand = (
-        admitted.select(*b, "src", "dst", "h", F.col("batch_id").alias("edge_batch"),
-                      F.explode(F.sequence("own_idx", "last_idx")).alias("batch_idx"))
-        .join(later, [*b, "batch_idx"])
+    guard = _guard(F.col("total_edges"), m, sigmas)
+    own = sizes.select(*b, "batch_id", F.col("batch_idx").alias("entry_idx"), "last_idx", "full_from",
+                       guard.alias("own_g"))
+    full = sizes.where(F.col("total_edges") > m).select(*b, "batch_idx", guard.alias("g"))
+    located = edges.select(*b, "src", "dst", "h", "batch_id").join(own, [*b, "batch_id"])
+    # An edge can only be in a sample if it passes the guard of its own batch.
+    carry = ["last_idx", "full_from"]
+    guarded = (
+        located.where((F.col("h") < F.col("own_g")) & F.col("full_from").isNotNull())
+        .select(*b, "src", "dst", "h", *carry,
+                F.explode(F.sequence(F.greatest("entry_idx", "full_from"), F.col("last_idx"))).alias("batch_idx"))
+        .join(full, [*b, "batch_idx"])
         .where(F.col("h") < F.col("g"))
+        .select(*b, "src", "dst", "h", *carry, "batch_idx")
     )
-    if sigmas is not None:
-        have = cand.groupBy(*b, "batch_idx").agg(F.count(F.lit(1)).alias("n"))
-        short = (
-            sizes.join(have, [*b, "batch_idx"], "left")
-            .where(F.coalesce("n", F.lit(0)) < F.least("total_edges", F.lit(m)))
-            .limit(1)
-            .count()
-        )
-        if short:
-            return sample_history(edges, capacity, by, None)
+    have = guarded.groupBy(*b, "batch_idx").agg(F.count(F.lit(1)).alias("_n"))
+    short = full.join(have, [*b, "batch_idx"], "left").where(F.coalesce("_n", F.lit(0)) < m).select(
+        *b, F.col("batch_idx").alias("_short_idx")
+    )
+    cond = [located["entry_idx"] <= short["_short_idx"]] + [located[c] == short[c] for c in b]
+    whole = located.join(short, cond).select(
+        *[located[c] for c in b], "src", "dst", "h", *carry, F.col("_short_idx").alias("batch_idx")
+    )
+    cand = guarded.join(
+        short.withColumnRenamed("_short_idx", "batch_idx"), [*b, "batch_idx"], "left_anti"
+    ).unionByName(whole)
     w = Window.partitionBy(*b, "batch_idx").orderBy("h", "src", "dst")
-    samples = (
+    kept = (
         cand.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") <= m)
-        .select(*b, "batch_idx", F.col("at_batch").alias("batch_id"), "src", "dst", "h", "edge_batch")
+        .groupBy(*b, "src", "dst")
+        .agg(
+            F.min("batch_idx").alias("_first_kept"),
+            F.max("batch_idx").alias("_last_kept"),
+            F.first("h").alias("_h"),
+            F.first("last_idx").alias("_last"),
+            F.first("full_from").alias("_from"),
+        )
+    )
+    fill = located.where(F.col("full_from").isNull() | (F.col("entry_idx") < F.col("full_from"))).select(
+        *b, "src", "dst", "h", "entry_idx", *carry
+    )
+    full_from = F.coalesce("full_from", "_from")
+    last_idx = F.coalesce("last_idx", "_last")
+    members = fill.join(kept, [*b, "src", "dst"], "full_outer").select(
+        *b,
+        "src",
+        "dst",
+        F.coalesce("h", "_h").alias("h"),
+        F.coalesce("entry_idx", "_first_kept").alias("entry_idx"),
+        F.coalesce(F.col("_last_kept"), F.when(full_from.isNull(), last_idx).otherwise(full_from - 1)).alias(
+            "exit_idx"
+        ),
+        last_idx.alias("last_idx"),
     )
-    return SampleHistory(samples, sizes, m)
+    return SampleHistory(materialize(members), sizes, m)
+
+
+def final_sample(hist: SampleHistory, by=None) -> DataFrame:
+    """The sample after the last batch: by..., src, dst, h."""
+    b = _by(by)
+    return hist.members.where(F.col("exit_idx") == F.col("last_idx")).select(*b, "src", "dst", "h")
 
 
 def priority_sample(edges: DataFrame, capacity: int, seed, by=None) -> DataFrame:
-    """The ``min(t, M)`` distinct edges with the smallest ``(h, src, dst)``: by..., src, dst, h."""
+    """The ``min(t, M)`` distinct edges with the smallest ``(h, src, dst)``: by..., src, dst, h.
+
+    With a single batch every member stays to the end.
+    """
     b = _by(by)
     e = with_priority(edges.select(*b, "src", "dst"), seed).withColumn("batch_id", F.lit(0).cast("bigint"))
-    hist = sample_history(e, capacity, b)
-    return hist.samples.select(*b, "src", "dst", "h")
+    return sample_history(e, capacity, b).members.select(*b, "src", "dst", "h")
 
 
 def rejected_edges(edges: DataFrame, hist: SampleHistory, by=None) -> DataFrame:
     """Per batch, its new edges that the sample after that batch does not hold."""
     b = _by(by)
-    kept = hist.samples.where(F.col("edge_batch") == F.col("batch_id")).select(*b, "src", "dst")
-    return edges.select(*b, "batch_id", "src", "dst").join(kept, [*b, "src", "dst"], "left_anti")
-
-
-def shifted(samples: DataFrame, by: list[str]) -> DataFrame:
-    """The sample after the previous batch with new edges, keyed by the next batch's index."""
-    return samples.select(*by, (F.col("batch_idx") + 1).alias("batch_idx"), "src", "dst")
+    return edges.select(*b, "batch_id", "src", "dst").join(
+        hist.members.select(*b, "src", "dst"), [*b, "src", "dst"], "left_anti"
+    ).select(*b, "batch_id", "src", "dst")
 
 
 def evicted_edges(hist: SampleHistory, by=None) -> DataFrame:
     """Per batch, the edges of the previous sample that the new sample no longer holds."""
     b = _by(by)
-    prev = shifted(hist.samples, b)
-    gone = prev.join(hist.samples.select(*b, "batch_idx", "src", "dst"), [*b, "batch_idx", "src", "dst"], "left_anti")
-    return gone.join(hist.sizes.select(*b, "batch_idx", "batch_id"), [*b, "batch_idx"]).select(
-        *b, "batch_id", "src", "dst"
+    sizes = hist.sizes.select(*b, "batch_idx", "batch_id")
+    return (
+        hist.members.select(*b, "src", "dst", (F.col("exit_idx") + 1).alias("batch_idx"))
+        .join(sizes, [*b, "batch_idx"])
+        .select(*b, "batch_id", "src", "dst")
     )
 
 
