@@ -271,3 +271,32 @@ def sample_triangle_delta(spark: SparkSession, data_dir: str, capacity: int = CA
     """Per batch: sampled triangles before, gained, lost and after."""
     _, hist = _history(spark, data_dir, capacity, seed)
     return _sample_triangle_delta(hist)
+
+
+def _bernoulli(spark, data_dir, capacity, seed, rounding="factor"):
+    from trigon.operators.bernoulli import bernoulli_history
+
+    return bernoulli_history(_batched_edges(spark, data_dir), capacity, seed, rounding)
+
+
+def admit_edges(spark: SparkSession, data_dir: str, capacity: int = CAPACITY, seed=SEED) -> DataFrame:
+    """Per replace-phase batch, the new edges admitted with probability M / t."""
+    from trigon.operators.bernoulli import admit_edges as _admit
+
+    return _admit(_batched_edges(spark, data_dir), capacity, seed)
+
+
+def evict_edges(spark: SparkSession, data_dir: str, capacity: int = CAPACITY, seed=SEED) -> DataFrame:
+    """Per replace-phase batch, the k sample edges evicted for its k admitted ones."""
+    return _bernoulli(spark, data_dir, capacity, seed).evicted
+
+
+def bernoulli_sample(spark: SparkSession, data_dir: str, capacity: int = CAPACITY, seed=SEED) -> DataFrame:
+    """The fill / top-up / replace sample after the last batch."""
+    return _bernoulli(spark, data_dir, capacity, seed).sample
+
+
+def estimate_history_bernoulli(spark: SparkSession, data_dir: str, capacity: int = CAPACITY,
+                               seed=SEED) -> DataFrame:
+    """Per batch with new edges: the original job's report, with the scale factor rounded first."""
+    return _bernoulli(spark, data_dir, capacity, seed, "factor").report

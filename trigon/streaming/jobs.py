@@ -363,3 +363,56 @@ def window_triangles(spark, out_dir: str) -> DataFrame:
     return EpochStore(spark, f"{out_dir}/table").read_all(
         "window_start timestamp, window_end timestamp, edges bigint, triangles bigint"
     )
+
+
+# --- the original fill / top-up / replace sampler as a stream -----------------------------------
+
+
+def start_bernoulli_estimator(lines: DataFrame, state_dir: str, capacity: int = 400_000, seed=42,
+                              rounding: str = "factor", assume_distinct: bool = False,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """The original job's estimator: each micro-batch of new edges goes through fill, top-up or replace.
+
+    Reports use the original rounding (scale factor rounded first) unless
+    ``rounding='result'``. The sample snapshot and the report row of each
+    batch are written under its epoch, so a replay reads the previous
+    sample and produces the same result.
+    """
+    from trigon.operators.bernoulli import bernoulli_step
+
+    m = check_capacity(capacity)
+    spark = lines.sparkSession
+    use_rocksdb_state(spark)
+    edges = valid_line_edges(lines)
+    edges = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    )
+    if not assume_distinct:
+        edges = edges.dropDuplicates(["src", "dst"])
+    samples = EpochStore(spark, f"{state_dir}/sample")
+    reports = EpochStore(spark, f"{state_dir}/report")
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        new = materialize(batch.select("src", "dst").distinct())
+        n = new.count()
+        if n == 0:
+            return
+        prev = reports.latest_before(epoch)
+        last = None if prev is None else reports.read(prev).first()
+        t_prev = 0 if last is None else last["total_edges"]
+        s = 0 if last is None else last["sample_edges"]
+        sample, _, _, ph = bernoulli_step(samples.read_latest_before(epoch, EDGE_SCHEMA), new, s, t_prev, m, seed, epoch)
+        samples.write(sample, epoch)
+        t = t_prev + n
+        tau = G.triangle_count(samples.read(epoch)).first()["triangles"]
+        xi = scale_factor(F.lit(t), F.lit(m))
+        row = spark.createDataFrame([(epoch, n, t, min(t, m), tau, ph)],
+                                    "batch_id bigint, batch_edges bigint, total_edges bigint, sample_edges bigint, "
+                                    "sample_triangles bigint, phase string")
+        reports.write(
+            row.select("batch_id", "batch_edges", "total_edges", "sample_edges", "sample_triangles", xi.alias("xi"),
+                       scaled_estimate(xi, F.col("sample_triangles"), rounding).alias("estimate"), "phase"),
+            epoch,
+        )
+
+    return _start(edges, step, f"{state_dir}/checkpoint", trigger)
