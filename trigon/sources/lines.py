@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigon.functions.parsing import line_fields, strict_line_fields
+from trigon.functions.parsing import TOKENS, strict_line_fields, token_fields, with_line_tokens
 
 BATCH_LINES = 40_000
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``src``, ``dst`` (null when invalid) and the invalid ``reason``."""
-    f = line_fields(F.col("value"))
-    return lines.select(
-        "*",
+    f = token_fields(F.col(TOKENS))
+    return with_line_tokens(lines).select(
+        *lines.columns,
         F.when(f["reason"].isNull(), f["src"]).alias("src"),
         F.when(f["reason"].isNull(), f["dst"]).alias("dst"),
         f["reason"].alias("reason"),

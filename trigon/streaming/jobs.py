@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trigon.config import materialize
 from trigon.functions.estimators import scale_factor, scaled_estimate
 from trigon.functions.hashing import HASH_SPACE, priority_hash
-from trigon.functions.parsing import line_fields
+from trigon.functions.parsing import TOKENS, token_fields, with_line_tokens
 from trigon.operators import changes as C
 from trigon.operators import graph as G
 from trigon.operators.estimate import phase
@@ -51,10 +51,10 @@ def use_rocksdb_state(spark) -> None:
 
 def valid_line_edges(lines: DataFrame) -> DataFrame:
     """Parsed src and dst of valid lines; invalid lines are dropped."""
-    f = line_fields(F.col("value"))
-    return lines.select(f["src"].alias("src"), f["dst"].alias("dst"), f["reason"].alias("_reason")).where(
-        F.col("_reason").isNull()
-    ).drop("_reason")
+    f = token_fields(F.col(TOKENS))
+    return with_line_tokens(lines.select("value")).select(
+        f["src"].alias("src"), f["dst"].alias("dst"), f["reason"].alias("_reason")
+    ).where(F.col("_reason").isNull()).drop("_reason")
 
 
 # --- the sampled triangle estimator ------------------------------------------------------------
@@ -156,8 +156,8 @@ def start_edge_ingest(lines: DataFrame, table_dir: str, trigger: dict | None = N
     table = EpochStore(spark, f"{table_dir}/table")
 
     def step(batch: DataFrame, epoch: int) -> None:
-        numbered = number_lines(batch)
-        f = line_fields(F.col("value"))
+        numbered = with_line_tokens(number_lines(batch))
+        f = token_fields(F.col(TOKENS))
         parsed = numbered.select("file_name", "line_no", f["src"].alias("src"), f["dst"].alias("dst"),
                                  f["reason"].alias("_r")).where(F.col("_r").isNull()).drop("_r")
         table.write(parsed, epoch)
