@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for small graphs."""
+"""Plain-Python brute-force computations for small graphs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The fill / top-up / replace sampler of the original streaming job.
+"""The fill / top-up / replace reservoir sampler (micro-batch TRIÈST-BASE).
 
 While the sample has room, a batch is appended whole; the batch that
 crosses the capacity contributes only its first ``M - s`` edges in

@@ -298,5 +298,5 @@ def bernoulli_sample(spark: SparkSession, data_dir: str, capacity: int = CAPACIT
 
 def estimate_history_bernoulli(spark: SparkSession, data_dir: str, capacity: int = CAPACITY,
                                seed=SEED) -> DataFrame:
-    """Per batch with new edges: the original job's report, with the scale factor rounded first."""
+    """Per batch with new edges: the fill/top-up/replace report, with the scale factor rounded first."""
     return _bernoulli(spark, data_dir, capacity, seed, "factor").report

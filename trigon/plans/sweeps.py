@@ -65,9 +65,8 @@ def estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attach_exact(runs: DataFrame, exact: DataFrame) -> DataFrame:
-    """Adds the one-row exact count to every run, as a join on a constant key of a one-row table."""
-    key = F.lit(0).alias("_k")
-    return runs.select("*", key).join(exact.select("*", key), "_k").drop("_k")
+    """Adds the exact count to every run as a scalar subquery."""
+    return runs.select("*", exact.select("exact").scalar().alias("exact"))
 
 
 def seed_mean_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -365,15 +365,15 @@ def window_triangles(spark, out_dir: str) -> DataFrame:
     )
 
 
-# --- the original fill / top-up / replace sampler as a stream -----------------------------------
+# --- the fill / top-up / replace sampler as a stream ------------------------------------------
 
 
 def start_bernoulli_estimator(lines: DataFrame, state_dir: str, capacity: int = 400_000, seed=42,
                               rounding: str = "factor", assume_distinct: bool = False,
                               trigger: dict | None = None) -> StreamingQuery:
-    """The original job's estimator: each micro-batch of new edges goes through fill, top-up or replace.
+    """The fill/top-up/replace estimator: each micro-batch of new edges goes through fill, top-up or replace.
 
-    Reports use the original rounding (scale factor rounded first) unless
+    Reports round the scale factor before multiplying unless
     ``rounding='result'``. The sample snapshot and the report row of each
     batch are written under its epoch, so a replay reads the previous
     sample and produces the same result.
