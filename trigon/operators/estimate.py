@@ -109,10 +109,11 @@ def report_from_history(hist: SampleHistory, rounding="result", by=None) -> Data
 def estimate_triangles(edges: DataFrame, capacity: int, seed, rounding="result") -> DataFrame:
     """One report row for a whole graph of distinct edges (src < dst); zeros when it is empty."""
     m = check_capacity(capacity)
-    sample = priority_sample(edges, m, seed).select("src", "dst")
+    sample = priority_sample(edges, m, seed)
+    # The checkpointed sample carries t, so the edges are not scanned again to count them.
     counts = combine_rows(
-        edges.agg(F.count(F.lit(1)).alias("total_edges")),
-        triangle_counts_by(sample).select(F.col("triangles").alias("sample_triangles")),
+        sample.agg(F.max("grand_total").alias("total_edges")),
+        triangle_counts_by(sample.select("src", "dst")).select(F.col("triangles").alias("sample_triangles")),
     )
     xi = scale_factor("total_edges", F.lit(m))
     return counts.select(

@@ -86,7 +86,7 @@ class SampleHistory:
     :func:`prefix_sizes` of the input.
     """
 
-    members: DataFrame  # by..., src, dst, h, entry_idx, exit_idx, last_idx
+    members: DataFrame  # by..., src, dst, h, entry_idx, exit_idx, last_idx, grand_total (t of the group)
     sizes: DataFrame
     capacity: int
 
@@ -107,14 +107,14 @@ def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLA
     group = Window.partitionBy(*b)
     sizes = prefix_sizes(edges, b).withColumn(
         "full_from", F.min(F.when(F.col("total_edges") > m, F.col("batch_idx"))).over(group)
-    )
+    ).withColumn("grand_total", F.max("total_edges").over(group))
     guard = _guard(F.col("total_edges"), m, sigmas)
     own = sizes.select(*b, "batch_id", F.col("batch_idx").alias("entry_idx"), "last_idx", "full_from",
-                       guard.alias("own_g"))
+                       "grand_total", guard.alias("own_g"))
     full = sizes.where(F.col("total_edges") > m).select(*b, "batch_idx", guard.alias("g"))
     located = edges.select(*b, "src", "dst", "h", "batch_id").join(own, [*b, "batch_id"])
     # An edge can only be in a sample if it passes the guard of its own batch.
-    carry = ["last_idx", "full_from"]
+    carry = ["last_idx", "full_from", "grand_total"]
     guarded = (
         located.where((F.col("h") < F.col("own_g")) & F.col("full_from").isNotNull())
         .select(*b, "src", "dst", "h", *carry,
@@ -145,6 +145,7 @@ def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLA
             F.first("h").alias("_h"),
             F.first("last_idx").alias("_last"),
             F.first("full_from").alias("_from"),
+            F.first("grand_total").alias("_grand"),
         )
     )
     fill = located.where(F.col("full_from").isNull() | (F.col("entry_idx") < F.col("full_from"))).select(
@@ -162,6 +163,7 @@ def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLA
             "exit_idx"
         ),
         last_idx.alias("last_idx"),
+        F.coalesce("grand_total", "_grand").alias("grand_total"),
     )
     return SampleHistory(materialize(members), sizes, m)
 
@@ -179,7 +181,7 @@ def priority_sample(edges: DataFrame, capacity: int, seed, by=None) -> DataFrame
     """
     b = _by(by)
     e = with_priority(edges.select(*b, "src", "dst"), seed).withColumn("batch_id", F.lit(0).cast("bigint"))
-    return sample_history(e, capacity, b).members.select(*b, "src", "dst", "h")
+    return sample_history(e, capacity, b).members.select(*b, "src", "dst", "h", "grand_total")
 
 
 def rejected_edges(edges: DataFrame, hist: SampleHistory, by=None) -> DataFrame:

@@ -187,7 +187,7 @@ def invalid_edge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_sample(spark: SparkSession, data_dir: str, capacity: int = CAPACITY, seed=SEED) -> DataFrame:
     """The reproducible uniform sample of min(t, M) distinct edges, with priorities."""
-    return S.priority_sample(_edges(spark, data_dir), capacity, seed)
+    return S.priority_sample(_edges(spark, data_dir), capacity, seed).select("src", "dst", "h")
 
 
 def sample_local_triangle_counts(spark: SparkSession, data_dir: str, capacity: int = CAPACITY,
