@@ -37,7 +37,7 @@ class Memo(dict):
     At ``limit`` entries the memo starts afresh, which bounds its memory.
     """
 
-    def __init__(self, function: Callable, limit: int = 600_000):
+    def __init__(self, function: Callable, limit: int = 300_000):
         super().__init__()
         self.function = function
         self.limit = limit
