@@ -43,8 +43,8 @@ class WordTokenizer:
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._ids = Memo(self._encode_word)
-        self._stems = Memo(self._encode)
+        self._ids = Memo(self._encode_word, limit=600_000)
+        self._stems = Memo(self._encode, limit=600_000)
 
     def _encode(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
