@@ -35,6 +35,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df, path: str):
+    """``df`` written as the new table ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df):
     """Writes ``df`` to the checkpoint folder and returns a DataFrame reading it back.
 

@@ -177,9 +177,22 @@ def final_sample(hist: SampleHistory, by=None) -> DataFrame:
 def priority_sample(edges: DataFrame, capacity: int, seed, by=None) -> DataFrame:
     """The ``min(t, M)`` distinct edges with the smallest ``(h, src, dst)``: by..., src, dst, h.
 
-    With a single batch every member stays to the end.
+    One sample of a whole graph is an ordered limit over the rows that pass the
+    guard. Samples per group are those of a history with a single batch.
     """
     b = _by(by)
+    if not b:
+        m = check_capacity(capacity)
+        hashed = materialize(with_priority(edges.select("src", "dst"), seed))
+        total = hashed.count()
+        sigmas = SLACK_SIGMAS
+        near = hashed.where(F.col("h") < _guard(F.lit(total), m, sigmas))
+        while near.count() < min(total, m):  # hardly ever: widen the guard
+            sigmas *= 4
+            near = hashed.where(F.col("h") < _guard(F.lit(total), m, sigmas))
+        if total > m:
+            near = materialize(near.orderBy("h", "src", "dst").limit(m))
+        return near.withColumn("grand_total", F.lit(total).cast("bigint"))
     e = with_priority(edges.select(*b, "src", "dst"), seed).withColumn("batch_id", F.lit(0).cast("bigint"))
     return sample_history(e, capacity, b).members.select(*b, "src", "dst", "h", "grand_total")
 

@@ -13,7 +13,6 @@ from trigon.operators.sampling import MIN_CAPACITY
 
 POLICIES = ("priority", "bernoulli")
 ROUNDINGS = ("result", "factor")
-MAX_SETTINGS = 10_000
 
 
 def _policy() -> Column:
@@ -45,7 +44,4 @@ def resolved_settings(settings: DataFrame, policy: str = "priority") -> DataFram
 
 
 def collect_settings(settings: DataFrame, policy: str = "priority") -> list:
-    rows = resolved_settings(settings, policy).orderBy("setting_id").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} sampler settings")
-    return rows
+    return resolved_settings(settings, policy).orderBy("setting_id").collect()

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon.config import materialize, new_work_dir, written
 from trigon.operators import changes as C
 from trigon.operators import graph as G
+from trigon.operators.components import connected_components
 from trigon.operators.estimate import estimate_triangles
 from trigon.sources.tables import edge_changes
 
@@ -22,9 +24,30 @@ def apply_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.apply_edge_changes(edge_changes(spark, data_dir))
 
 
-def invalid_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that cannot be applied, with the first reason that applies."""
-    return C.invalid_changes(edge_changes(spark, data_dir))
+def invalid_edge_changes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Writes changes that cannot be applied, with the first reason, to a quarantine table and returns it."""
+    out = quarantine_dir or new_work_dir(spark, "invalid_edge_changes")
+    return written(C.invalid_changes(edge_changes(spark, data_dir)), out)
+
+
+def component_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connected component of the current graph: vertices, edges, triangles and two clustering measures."""
+    edges = materialize(apply_edge_changes(spark, data_dir))
+    vertices = (
+        G.local_triangle_counts(edges)
+        .join(G.degrees(edges), "vertex")
+        .join(connected_components(edges).withColumnRenamed("node", "vertex"), "vertex")
+        .withColumn("pairs", F.col("degree") * (F.col("degree") - 1) / 2)
+    )
+    clustering = F.when(F.col("pairs") > 0, F.col("triangles") / F.col("pairs")).otherwise(0.0)
+    # Each edge has two endpoints and each triangle three vertices, all in one component.
+    return vertices.groupBy("component").agg(
+        F.count(F.lit(1)).alias("vertices"),
+        (F.sum("degree") / 2).cast("bigint").alias("edges"),
+        (F.sum("triangles") / 3).cast("bigint").alias("triangles"),
+        F.avg(clustering).alias("average_clustering"),
+        F.when(F.sum("pairs") > 0, F.sum("triangles") / F.sum("pairs")).alias("transitivity"),
+    )
 
 
 def changes_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:

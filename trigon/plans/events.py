@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon.config import materialize, new_work_dir, written
 from trigon.functions.estimators import scale_factor
 from trigon.operators import graph as G
 from trigon.operators import sampling as S
@@ -81,6 +82,17 @@ def top_local_triangle_vertices(spark: SparkSession, data_dir: str, k: int = 100
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), "vertex", "triangles")
 
 
+def hub_triangle_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hub (degree squared at least twice the number of edges) its degree and its share of all triangles."""
+    edges = materialize(_edges(spark, data_dir))
+    total = G.triangle_count(edges).withColumnRenamed("triangles", "all_triangles").first()
+    hubs = G.degrees(edges).where(F.col("degree") * F.col("degree") >= 2 * total["edges"])
+    share = F.col("triangles") / F.lit(float(total["all_triangles"])) if total["all_triangles"] else F.lit(None).cast("double")
+    return G.local_triangle_counts(edges).join(hubs, "vertex").select(
+        "vertex", F.col("degree").cast("bigint").alias("degree"), "triangles", share.alias("share")
+    )
+
+
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile: rows, usable rows, vertices, edges, triangles, vertices in triangles."""
     rows = edge_events(spark, data_dir).select("src", "dst")
@@ -174,15 +186,16 @@ def duplicate_edge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invalid_edge_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that cannot be graph edges, with reason 'null_endpoint' or 'self_loop'."""
+def invalid_edge_events(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Writes events that cannot be graph edges, with reason 'null_endpoint' or 'self_loop', to a quarantine
+    table and returns it."""
     events = edge_events(spark, data_dir)
     reason = F.when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("null_endpoint")).when(
         F.col("src") == F.col("dst"), F.lit("self_loop")
     )
-    return events.select("event_id", "batch_id", "src", "dst", "ingest_time", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    rejected = events.select("event_id", "batch_id", "src", "dst", "ingest_time", reason.alias("reason"))
+    out = quarantine_dir or new_work_dir(spark, "invalid_edge_events")
+    return written(rejected.where(F.col("reason").isNotNull()), out)
 
 
 def priority_sample(spark: SparkSession, data_dir: str, capacity: int = CAPACITY, seed=SEED) -> DataFrame:

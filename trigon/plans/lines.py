@@ -21,15 +21,21 @@ def parse_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_edge_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line parsed as two integers; the job fails on the first line that is not."""
-    return L.parse_edge_lines_strict(edge_lines(spark, data_dir))
-
-
-def quarantine_edge_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Writes invalid lines with their reason to a quarantine table and returns that table."""
-    out = quarantine_dir or new_work_dir(spark, "quarantine_edge_lines")
-    L.split_valid_and_invalid(edge_lines(spark, data_dir), out)
-    return spark.read.parquet(out)
+    """One row: whether every line is an edge, how many were loaded, and the first line that stopped the load."""
+    out = new_work_dir(spark, "parse_edge_lines_strict")
+    try:
+        row = (True, L.load_edges_strict(edge_lines(spark, data_dir), out).count(), None, None, None)
+    except L.UnparseableLine as bad:
+        row = (False, 0, bad.file_name, bad.line_no, bad.value)
+    return spark.createDataFrame([row], "loaded boolean, edges bigint, file_name string, line_no bigint, value string")
+
+
+def quarantine_edge_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes invalid lines with their reason to the table ``quarantine`` under ``out_dir`` and valid ones, as
+    edges, to the table ``edges`` beside it; returns the quarantine."""
+    out = out_dir or new_work_dir(spark, "quarantine_edge_lines")
+    L.split_valid_and_invalid(edge_lines(spark, data_dir), f"{out}/quarantine").write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,26 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return parsed_lines(pos).where(F.col("reason").isNull()).select("file_name", "line_no", "seq", "src", "dst")
 
 
-def parse_edge_lines_strict(lines: DataFrame) -> DataFrame:
-    """Every line parsed as ``int int ...``; the job fails on the first line that is not."""
-    pos = line_positions(lines.select("file_name", "line_no", "value"))
-    f = strict_line_fields(F.col("value"))
-    return pos.select("file_name", "line_no", "seq", f["src"].alias("src"), f["dst"].alias("dst"))
+class UnparseableLine(ValueError):
+    """The first line, by file name and line number, that is not an edge."""
+
+    def __init__(self, file_name: str, line_no: int, value: str):
+        super().__init__(f"{file_name}:{line_no}: not an edge: {value!r}")
+        self.file_name, self.line_no, self.value = file_name, line_no, value
+
+
+def load_edges_strict(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the edges of ``lines`` to ``out_dir`` and returns that table, if every line parses.
+
+    Otherwise nothing is written and :class:`UnparseableLine` is raised.
+    """
+    fields = strict_line_fields(F.col("value"))
+    parsed = lines.select("file_name", "line_no", "value", *(c.alias(name) for name, c in fields.items()))
+    bad = parsed.where(F.col("src").isNull()).orderBy("file_name", "line_no").select("file_name", "line_no", "value").first()
+    if bad:
+        raise UnparseableLine(*bad)
+    parsed.select("file_name", "line_no", "src", "dst").write.parquet(out_dir)
+    return lines.sparkSession.read.parquet(out_dir)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -65,8 +80,8 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_valid_and_invalid(lines: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Writes invalid lines to a quarantine table and returns the valid ones as edges."""
-    quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
+    """Writes invalid lines to the new table ``quarantine_dir`` and returns the valid ones as edges."""
+    quarantine_lines(lines).write.parquet(quarantine_dir)
     return parsed_lines(lines.select("file_name", "line_no", "value")).where(F.col("reason").isNull()).select(
         "file_name", "line_no", "src", "dst"
     )

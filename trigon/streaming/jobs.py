@@ -271,15 +271,15 @@ def change_reports(spark, state_dir: str) -> DataFrame:
 # --- event upserts ------------------------------------------------------------------------------
 
 PARTIAL_SCHEMA = (
-    "event_id bigint, batch_id bigint, latest struct<ingest_time:timestamp, src:bigint, dst:bigint, "
+    "event_id bigint, input_file string, latest struct<ingest_time:timestamp, src:bigint, dst:bigint, "
     "event_time:timestamp>, first_ingest_time timestamp, deliveries bigint"
 )
 
 
 def event_partials(events: DataFrame) -> DataFrame:
-    """Per event and ingestion batch: its latest row, first ingest time and number of rows."""
+    """Per event and input file: its latest row, first ingest time and number of rows."""
     latest = F.struct("ingest_time", "src", "dst", "event_time")
-    return events.groupBy("event_id", "batch_id").agg(
+    return events.groupBy("event_id", "input_file").agg(
         F.max(latest).alias("latest"),
         F.min("ingest_time").alias("first_ingest_time"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -296,10 +296,11 @@ def events_table(partials: DataFrame) -> DataFrame:
 
 
 def start_event_upsert(events: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merges each micro-batch of events into per-(event, ingestion batch) partials.
+    """Merges each micro-batch of events into partials per event and input file.
 
-    Partials of the ingestion batches present in a micro-batch replace the
-    stored ones, so applying a batch again changes nothing.
+    ``events`` is a stream over files. Partials of the files present in a
+    micro-batch replace the stored ones, so applying a file again changes
+    nothing, while an ingestion batch may span files and micro-batches.
     """
     spark = events.sparkSession
     state = EpochStore(spark, f"{state_dir}/state")
@@ -307,9 +308,10 @@ def start_event_upsert(events: DataFrame, state_dir: str, trigger: dict | None =
     def step(batch: DataFrame, epoch: int) -> None:
         new = event_partials(batch)
         prev = state.read_latest_before(epoch, PARTIAL_SCHEMA)
-        kept = prev.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
+        kept = prev.join(new.select("input_file").distinct(), "input_file", "left_anti")
         state.write(kept.unionByName(new), epoch)
 
+    events = events.select("*", F.col("_metadata.file_path").alias("input_file"))
     return _start(events, step, f"{state_dir}/checkpoint", trigger)
 
 
@@ -333,6 +335,7 @@ def start_window_triangles(events: DataFrame, out_dir: str, duration: str = "6 h
     and its triangles are counted there.
     """
     spark = events.sparkSession
+    use_rocksdb_state(spark)
     out = EpochStore(spark, f"{out_dir}/table")
     edges = (
         events.where(F.col("event_time").isNotNull() & G.usable_rows(events))
