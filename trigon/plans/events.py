@@ -1,7 +1,7 @@
 """Jobs over the typed edge stream ``edge_events``.
 
 Each job takes a SparkSession and the folder holding the tables and returns
-a lazy DataFrame. M = 400,000 and seed 42 are the defaults of the estimator.
+a DataFrame; jobs that sample or write do that work when they are called. M = 400,000 and seed 42 are the defaults of the estimator.
 """
 
 from __future__ import annotations
