@@ -7,10 +7,9 @@ probability ``M / t`` and exactly ``k`` uniformly chosen sample edges are
 evicted for the ``k`` admitted ones. Randomness comes from seeded hashes of
 the edge (and of the batch for evictions), so reruns agree.
 
-Admission depends only on the edge and t, so it is computed for all batches
-in one pass. Eviction depends on the sample left by the previous batch, so
-it is applied batch after batch; each step touches at most M sample rows
-plus the batch's admitted edges.
+Eviction depends on the sample left by the previous batch, so batches that
+arrive after the sample is full are applied one after another; each step
+touches at most M sample rows plus the batch's own edges.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigon.config import materialize
+from trigon.config import materialize, new_work_dir
 from trigon.functions.estimators import scale_factor, scaled_estimate
 from trigon.functions.hashing import priority_hash, unit_hash
 from trigon.operators.graph import triangle_count, triangle_counts_by_max
@@ -98,8 +97,9 @@ def bernoulli_history(edges: DataFrame, capacity: int, seed, rounding: str = "fa
 
     While ``t <= M`` the sample is every edge so far, so those batches are
     reported in one pass (each triangle counted at the batch of its last
-    edge). From the batch that crosses M on, batches are applied in order;
-    the sample is checkpointed after every step, so its lineage stays one
+    edge). The batches from the one that crosses M on are written once as a
+    table partitioned by batch and applied in order; each step reads its own
+    partition. The sample is checkpointed after every step, so its lineage stays one
     step long. Only the per-batch sizes, one small row per batch, are read
     on the driver.
     """
@@ -122,9 +122,14 @@ def bernoulli_history(edges: DataFrame, capacity: int, seed, rounding: str = "fa
         sample = spark.createDataFrame([], SAMPLE_SCHEMA)
     s = fill[-1]["total_edges"] if fill else 0
     admitted_all, evicted_all = [], []
+    if rest:
+        folder = new_work_dir(spark, "batches")
+        later = edges.where(F.col("batch_id") >= rest[0]["batch_id"]).select("src", "dst", "batch_id")
+        later.write.partitionBy("batch_id").parquet(folder)
+        later = spark.read.schema("src bigint, dst bigint, batch_id bigint").parquet(folder)
     for row in rest:
         b, n, t = row["batch_id"], row["batch_edges"], row["total_edges"]
-        batch = edges.where(F.col("batch_id") == b).select("src", "dst")
+        batch = later.where(F.col("batch_id") == b).select("src", "dst")
         sample, admitted, evicted, ph = bernoulli_step(sample, batch, s, t - n, m, seed, b)
         sample = materialize(sample)
         s = min(t, m)
