@@ -9,10 +9,13 @@ is a bounded chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigon.functions.parsing import TOKENS, strict_line_fields, token_fields, with_line_tokens
+from trigon.streaming.sources import number_lines
 
 BATCH_LINES = 40_000
 
@@ -144,3 +147,21 @@ def file_batches(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_name").agg(F.min("file_time").alias("file_time"))
     w = Window.orderBy("file_time", "file_name")
     return files.select("file_name", (F.row_number().over(w) - 1).cast("bigint").alias("batch_id"))
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files under ``folder``: file_name (relative to it), line_no from 1, value, file_time.
+
+    The result has the columns of the ``edge_lines`` table, so every job over
+    lines takes it.
+    """
+    base = re.escape(folder.rstrip("/").split("/")[-1])
+    # Paths come percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        "value",
+        F.regexp_extract(path, f"/{base}/(.*)$", 1).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+    return number_lines(lines).select("file_name", "line_no", "value", "file_time")
