@@ -24,6 +24,7 @@ CUES = ("account", "acct", "iban", "konto", "compte", "cuenta", "passport", "ssn
 
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -85,8 +86,12 @@ class _Parsers:
             self._take("email", start, domain.end(), True)
 
     def digit(self, at: int, after: int) -> None:
-        if at >= self.free["ip"] and (m := IP.match(self.text, at)):
-            self._take("ip", at, m.end(), all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")))
+        if at >= self.free["ip"]:
+            if m := IP.match(self.text, at):
+                parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+                self._take("ip", at, m.end(), all(len(part) < 4 and int(part) <= 255 for part in parts))
+            else:  # then none starts later in this run of digits either
+                self.free["ip"] = DIGITS.match(self.text, at).end()
         if at >= self.free["card"] and (m := CARD.match(self.text, at)):
             digits = _digits(m[0])
             self._take("card", at, m.end(), 16 <= len(digits) <= 19 and luhn(digits))
