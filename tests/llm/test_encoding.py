@@ -43,7 +43,7 @@ def test_encoded_rows_decode_to_their_text(spark):
 
 def test_token_files_hold_all_ids_in_order(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary(WORD_TOKENIZER))
-    docs = documents(spark, ODD_TEXTS + random_texts(300) + ["<|ENDOFTEXT|> Don't we'LL 's."]).repartition(5)
+    docs = documents(spark, ODD_TEXTS + random_texts(300) + ["<|ENDOFTEXT|> Don't we'LL 's.", "İ!?; Aİ, ẞ."]).repartition(5)
     parts = write_token_files(docs, str(tmp_path / "files"), vocabulary(WORD_TOKENIZER))
     found = {r.doc_id: r for r in read_token_files(parts).collect()}
     start = 0

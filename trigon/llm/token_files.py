@@ -52,7 +52,8 @@ class WordTokenizer:
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
         stem = text.rstrip(".,!?;:")
-        if stem.isalpha():  # letters and the punctuation after them are never one token
+        # Letters and the punctuation after them are never one token. Some capitals become a letter and a mark.
+        if stem.isalpha() and stem.lower().isalpha():
             return self._stems[stem] + (self._stems[text[len(stem) :]] if len(stem) < len(text) else b"")
         return self._encode(text)
 
