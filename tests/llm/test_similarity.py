@@ -30,8 +30,9 @@ def test_fingerprint_equals_its_definition():
         assert fingerprint(text) % 2**64 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("few, many", [(32, 50_000), (2, 50_000), (2, 60)])
-def test_links_connect_what_is_near(spark, few, many):
+@pytest.mark.parametrize("few, many, at_once", [(32, 50_000, 10_000), (2, 50_000, 7), (2, 60, 10_000), (2, 5, 7)])
+def test_links_connect_what_is_near(spark, few, many, at_once):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", at_once)
     rnd = np.random.default_rng(4)
     values = set()
     for centre, changes in ((0x1234_5678_9ABC_DEF0, 5), (0xFEDC_0000_1111_2222, 9)):
@@ -40,6 +41,7 @@ def test_links_connect_what_is_near(spark, few, many):
     values = np.array(sorted(values), np.uint64)
     rows = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint bigint")
     found = {r.node: r.component for r in connected_components(near_links(rows, 4, few, many), "a", "b").collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     made = [found.get(int(v), int(v)) for v in values.view(np.int64)]
     expected = groups_of(values)
     assert [made.index(m) for m in made] == [expected.index(e) for e in expected]

@@ -14,6 +14,7 @@ links to connect it are made, never all pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -81,29 +82,31 @@ def within(a: np.ndarray, b: np.ndarray, masks: list[int], max_bits: int) -> np.
     return near
 
 
-def _connect(group: np.ndarray, masks: list[int], max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+Links = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def _connect(group: np.ndarray, masks: list[int], max_bits: int) -> Links:
     """Links that connect a crowd as far as its near pairs do: each fingerprint is reached once."""
-    links = []
     while len(group) > 1:
         queue, group = [group[0]], group[1:]
         while queue and len(group):
             point = queue.pop()
             near = within(group, point, masks, max_bits)
             reached, group = group[near], group[~near]
-            links.append((np.full(len(reached), point), reached))
+            yield np.full(len(reached), point), reached
             queue.extend(reached)
-    return links
 
 
-def _between(group: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _between(group: np.ndarray, max_bits: int) -> Links:
     """Links from each fingerprint to all points within half of ``max_bits``.
 
     Two fingerprints share such a point just when they differ in at most
     ``max_bits`` bits, for even ``max_bits``. The work grows with the crowd,
-    not with its square.
+    not with its square, and a crowd can be handed over in parts.
     """
-    flips = [0] + [sum(1 << b for b in bits) for n in range(1, max_bits // 2 + 1) for bits in combinations(range(64), n)]
-    return [(group, group ^ np.uint64(flip)) for flip in flips]
+    for n in range(max_bits // 2 + 1):
+        for bits in combinations(range(64), n):
+            yield group, group ^ np.uint64(sum(1 << b for b in bits))
 
 
 def near_links(values: DataFrame, max_bits: int = MAX_BITS, few: int = FEW, many: int = MANY) -> DataFrame:
@@ -121,46 +124,55 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS, few: int = FEW, many
         *(F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed))
     )
 
-    def link(batches):
-        def linked(table, key, value):
-            """Links within the complete groups of sorted rows."""
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (table[1:] != table[:-1])])
-            starts = np.flatnonzero(new)
-            sizes = np.diff(np.append(starts, len(key)))
-            links = []
-            for start, size in zip(starts[sizes > few], sizes[sizes > few]):
-                group = value[start : start + size]
-                links += _connect(group, masks, max_bits) if size <= many else _between(group, max_bits)
-            crowd = np.repeat(sizes > few, sizes)
-            group_of = np.cumsum(new)
-            for step in range(1, min(few, sizes.max())):
-                pairs = np.flatnonzero((group_of[step:] == group_of[:-step]) & ~crowd[step:])
-                if len(pairs):
-                    a, b = value[pairs], value[pairs + step]
-                    near = within(a, b, masks, max_bits)
-                    links.append((a[near], b[near]))
-            for a, b in links:
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(x.view("i8")) for x in (a, b)], names=["a", "b"])
-
-        waiting = []  # rows whose group may go on in the next batch
+    def in_groups(table: np.ndarray, key: np.ndarray, value: np.ndarray) -> Links:
+        """Links within the complete groups of sorted rows."""
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (table[1:] != table[:-1])])
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.append(starts, len(key)))
+        for start, size in zip(starts[sizes > few], sizes[sizes > few]):
+            group = value[start : start + size]
+            yield from _connect(group, masks, max_bits) if size <= many else _between(group, max_bits)
+        crowd = np.repeat(sizes > few, sizes)
+        group_of = np.cumsum(new)
+        for step in range(1, min(few, sizes.max())):
+            pairs = np.flatnonzero((group_of[step:] == group_of[:-step]) & ~crowd[step:])
+            if len(pairs):
+                a, b = value[pairs], value[pairs + step]
+                near = within(a, b, masks, max_bits)
+                yield a[near], b[near]
+
+    def links(batches) -> Links:
+        waiting: list = []  # rows of a group that may go on in the next batch
+        crowd = None  # the group's table and key, once it is too large to wait for its end
         for batch in batches:
-            rows = [batch.column(i).to_numpy() for i in range(3)]
-            rows[2] = rows[2].view("u8")
-            if not len(rows[0]):
+            table, key, value = (batch.column(i).to_numpy() for i in range(3))
+            value = value.view("u8")
+            if crowd:
+                more = (table == crowd[0]) & (key == crowd[1])
+                yield from _between(value[more], max_bits)
+                table, key, value = table[~more], key[~more], value[~more]
+            if not len(table):
                 continue
-            change = np.flatnonzero((rows[0] != rows[0][-1]) | (rows[1] != rows[1][-1]))
-            cut = change[-1] + 1 if len(change) else 0
-            if waiting and (waiting[-1][0][-1], waiting[-1][1][-1]) != (rows[0][0], rows[1][0]):
-                yield from linked(*map(np.concatenate, zip(*waiting)))
+            crowd = None
+            last = (table == table[-1]) & (key == key[-1])
+            if waiting and (waiting[0][0][0], waiting[0][1][0]) != (table[0], key[0]):
+                yield from in_groups(*map(np.concatenate, zip(*waiting)))
                 waiting = []
-            if cut:
-                waiting.append([x[:cut] for x in rows])
-                yield from linked(*map(np.concatenate, zip(*waiting)))
+            if not last.all():
+                waiting.append((table[~last], key[~last], value[~last]))
+                yield from in_groups(*map(np.concatenate, zip(*waiting)))
                 waiting = []
-            waiting.append([x[cut:] for x in rows])
+            waiting.append((table[last], key[last], value[last]))
+            if sum(len(rows[0]) for rows in waiting) > many:
+                yield from _between(np.concatenate([rows[2] for rows in waiting]), max_bits)
+                waiting, crowd = [], (table[-1], key[-1])
         if waiting:
-            yield from linked(*map(np.concatenate, zip(*waiting)))
+            yield from in_groups(*map(np.concatenate, zip(*waiting)))
+
+    def link(batches):
+        for a, b in links(batches):
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(x.view("i8")) for x in (a, b)], names=["a", "b"])
 
     rows = values.select("fingerprint", F.explode(keys).alias("k")).select("k.table", "k.key", "fingerprint")
     return map_batches(rows.repartition("table", "key").sortWithinPartitions("table", "key"), link, "a bigint, b bigint")
