@@ -47,6 +47,21 @@ def test_history_matches_brute_force(spark, m, sigmas):
         assert report[b]["total_edges"] == len(prefix)
 
 
+def test_history_of_very_many_batches_and_of_groups(spark):
+    """A thousand batches of a few edges each, in two groups of which one never fills its sample."""
+    rnd = random.Random(9)
+    edges = {(g, *sorted(rnd.sample(range(400), 2))): rnd.randrange(1000) for g, n in ((0, 4000), (1, 30)) for _ in range(n)}
+    df = spark.createDataFrame([(*e, b) for e, b in edges.items()], "part bigint, src bigint, dst bigint, batch_id bigint")
+    members = S.sample_history(S.with_priority(df, 42), 50, by=["part"]).members.collect()
+    for group in (0, 1):
+        own = {e[1:]: b for e, b in edges.items() if e[0] == group}
+        batches = sorted(set(own.values()))
+        ranges = {(r.src, r.dst): (r.entry_idx, r.exit_idx) for r in members if r.part == group}
+        for i in range(0, len(batches), 37):
+            truth = sample([e for e, b in own.items() if b <= batches[i]], 50, 42)
+            assert {e for e, (lo, hi) in ranges.items() if lo <= i <= hi} == truth
+
+
 def test_delta_adds_up(spark):
     rows = batched_rows(600, 10, 11)
     edges = first_batch_edges(spark.createDataFrame(rows, "src bigint, dst bigint, batch_id bigint"))

@@ -10,24 +10,29 @@ Taking the M smallest rows of a huge table naively funnels everything
 through one task. Here a guard keeps only rows with ``h < g``, where
 ``g = 2**60 * (M + slack) / t``. Priorities of distinct edges are uniform, so
 about ``M + slack`` rows pass, ``slack`` being ten standard deviations. The
-exact rank is then taken among those rows only. If a group ever keeps fewer
-than M rows, the unguarded computation is used instead, so the result stays
-exact.
+exact rank is then taken among those rows only. If ever fewer than M rows
+pass, the guard is widened, so the result stays exact.
 
 For a history, the sample after batch b is drawn from the edges whose batch
 is at most b. An edge can only enter a sample in its own batch (the
-threshold only falls as t grows), so the guard of its own batch filters
-almost every edge before it is matched with the later batches it can
-still belong to.
+threshold only falls as t grows), so the guard of its own batch leaves about
+``M * (1 + ln(t / M))`` edges, however many batches there are. These pass
+once, batch by batch, through a heap of M edges that dates every exit.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from heapq import heappush, heappushpop
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trigon.config import materialize
 from trigon.functions.hashing import HASH_SPACE, priority_hash, unit_hash
@@ -91,81 +96,79 @@ class SampleHistory:
     capacity: int
 
 
+def _exit_dater(m: int, keys: int, schema: StructType) -> Callable:
+    """A function over Arrow batches that finds when each edge leaves the sample of its group.
+
+    Rows hold ``keys`` group columns, then src, dst, h, entry_idx, last_idx,
+    grand_total and the guards of the batch before and of the last batch (null
+    while all edges fit), ordered by group and entry_idx. A row with a null
+    exit_idx says that a guard left fewer than ``m`` edges.
+    """
+    arrow = to_arrow_schema(schema)
+
+    def members(rows):
+        for group, own in groupby(rows, key=lambda row: row[:keys]):
+            heap, now = [], None  # the sample, its largest priority first
+
+            def short(guard) -> bool:
+                return guard is not None and (len(heap) < m or -heap[0][0] >= guard)
+
+            for row in own:
+                src, dst, h, entry, last, total, guard_before, guard_last = row[keys:]
+                if entry != now:
+                    now = entry
+                    if short(guard_before):
+                        yield *group, src, dst, h, entry, None, last, total
+                edge = (-h, -src, -dst, entry)
+                if len(heap) < m:
+                    heappush(heap, edge)
+                    continue
+                h, src, dst, since = heappushpop(heap, edge)
+                if since < entry:
+                    yield *group, -src, -dst, -h, since, entry - 1, last, total
+            for h, src, dst, since in heap:
+                yield *group, -src, -dst, -h, since, None if short(guard_last) else last, last, total
+
+    def run(batches):
+        found = members(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        while rows := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
+    return run
+
+
 def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLACK_SIGMAS) -> SampleHistory:
     """The priority sample after every batch with new edges, as membership ranges.
 
     ``edges`` holds distinct edges per group with ``batch_id`` (the edge's
-    first batch) and priority ``h``. While ``t <= M`` every edge is in the
-    sample. For each later batch the M smallest priorities of its prefix are
-    ranked among the rows that pass the guard, about ``M + slack`` rows per
-    batch, however large t grows. A batch whose guard kept fewer than M rows
-    (vanishingly rare) is ranked over its whole prefix instead; that branch
-    is planned lazily and is empty in practice.
+    first batch) and priority ``h``. Groups of at most M edges keep them all.
+    Of each larger group, the ``M * (1 + ln(t / M))`` edges or so that pass the
+    guard of their own batch go through one task, which holds M of them at a time.
     """
     m = check_capacity(capacity)
     b = _by(by)
-    group = Window.partitionBy(*b)
-    sizes = prefix_sizes(edges, b).withColumn(
-        "full_from", F.min(F.when(F.col("total_edges") > m, F.col("batch_idx"))).over(group)
-    ).withColumn("grand_total", F.max("total_edges").over(group))
-    guard = _guard(F.col("total_edges"), m, sigmas)
-    own = sizes.select(*b, "batch_id", F.col("batch_idx").alias("entry_idx"), "last_idx", "full_from",
-                       "grand_total", guard.alias("own_g"))
-    full = sizes.where(F.col("total_edges") > m).select(*b, "batch_idx", guard.alias("g"))
-    located = edges.select(*b, "src", "dst", "h", "batch_id").join(own, [*b, "batch_id"])
-    # An edge can only be in a sample if it passes the guard of its own batch.
-    carry = ["last_idx", "full_from", "grand_total"]
-    guarded = (
-        located.where((F.col("h") < F.col("own_g")) & F.col("full_from").isNotNull())
-        .select(*b, "src", "dst", "h", *carry,
-                F.explode(F.sequence(F.greatest("entry_idx", "full_from"), F.col("last_idx"))).alias("batch_idx"))
-        .join(full, [*b, "batch_idx"])
-        .where(F.col("h") < F.col("g"))
-        .select(*b, "src", "dst", "h", *carry, "batch_idx")
-    )
-    have = guarded.groupBy(*b, "batch_idx").agg(F.count(F.lit(1)).alias("_n"))
-    short = full.join(have, [*b, "batch_idx"], "left").where(F.coalesce("_n", F.lit(0)) < m).select(
-        *b, F.col("batch_idx").alias("_short_idx")
+    edges = materialize(edges.select(*b, "src", "dst", "h", "batch_id"))
+    sizes = materialize(
+        prefix_sizes(edges, b).withColumn("grand_total", F.max("total_edges").over(Window.partitionBy(*b)))
     )
-    cond = [located["entry_idx"] <= short["_short_idx"]] + [located[c] == short[c] for c in b]
-    whole = located.join(short, cond).select(
-        *[located[c] for c in b], "src", "dst", "h", *carry, F.col("_short_idx").alias("batch_idx")
-    )
-    cand = guarded.join(
-        short.withColumnRenamed("_short_idx", "batch_idx"), [*b, "batch_idx"], "left_anti"
-    ).unionByName(whole)
-    w = Window.partitionBy(*b, "batch_idx").orderBy("h", "src", "dst")
-    kept = (
-        cand.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= m)
-        .groupBy(*b, "src", "dst")
-        .agg(
-            F.min("batch_idx").alias("_first_kept"),
-            F.max("batch_idx").alias("_last_kept"),
-            F.first("h").alias("_h"),
-            F.first("last_idx").alias("_last"),
-            F.first("full_from").alias("_from"),
-            F.first("grand_total").alias("_grand"),
+    in_order = Window.partitionBy(*b).orderBy("batch_idx")
+    carried = [*b, "src", "dst", "h", "entry_idx", "last_idx", "grand_total"]
+    while True:
+        guard = F.when(F.col("total_edges") > m, _guard(F.col("total_edges"), m, sigmas))
+        guards = sizes.withColumn("guard", guard).select(
+            *b, "batch_id", F.col("batch_idx").cast("bigint").alias("entry_idx"), F.col("last_idx").cast("bigint").alias("last_idx"),
+            "grand_total", "guard", F.lag("guard").over(in_order).alias("guard_before"),
+            F.min("guard").over(Window.partitionBy(*b)).alias("guard_last"),
         )
-    )
-    fill = located.where(F.col("full_from").isNull() | (F.col("entry_idx") < F.col("full_from"))).select(
-        *b, "src", "dst", "h", "entry_idx", *carry
-    )
-    full_from = F.coalesce("full_from", "_from")
-    last_idx = F.coalesce("last_idx", "_last")
-    members = fill.join(kept, [*b, "src", "dst"], "full_outer").select(
-        *b,
-        "src",
-        "dst",
-        F.coalesce("h", "_h").alias("h"),
-        F.coalesce("entry_idx", "_first_kept").alias("entry_idx"),
-        F.coalesce(F.col("_last_kept"), F.when(full_from.isNull(), last_idx).otherwise(full_from - 1)).alias(
-            "exit_idx"
-        ),
-        last_idx.alias("last_idx"),
-        F.coalesce("grand_total", "_grand").alias("grand_total"),
-    )
-    return SampleHistory(materialize(members), sizes, m)
+        located = edges.join(guards, [*b, "batch_id"])
+        kept = located.where(F.col("grand_total") <= m).select(*carried[:-2], F.col("last_idx").alias("exit_idx"), *carried[-2:])
+        near = located.where((F.col("grand_total") > m) & (F.col("guard").isNull() | (F.col("h") < F.col("guard"))))
+        near = near.select(*carried, "guard_before", "guard_last")
+        near = (near.repartition(*b) if b else near.repartition(1)).sortWithinPartitions(*b, "entry_idx")
+        members = materialize(kept.unionByName(near.mapInArrow(_exit_dater(m, len(b), kept.schema), kept.schema)))
+        if members.where(F.col("exit_idx").isNull()).isEmpty():
+            return SampleHistory(members, sizes, m)
+        sigmas = 4 * sigmas + SLACK_SIGMAS  # hardly ever: widen the guard
 
 
 def final_sample(hist: SampleHistory, by=None) -> DataFrame:
