@@ -9,8 +9,6 @@ from trigon.plans import changes, events, lines, sweeps, windows
 from trigon.plans.oracles import oracle_queries
 
 MODULES = [events, lines, changes, windows, sweeps]
-# Runs of the estimator per sampler setting are slow here; they run on the smallest data set only.
-SLOW = {"estimate_error", "seed_mean_estimate", "estimate_history_sweep"}
 NAMES = sorted(oracle_queries())
 
 
@@ -21,8 +19,6 @@ def job(name):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_oracle(spark, data_root, folder, name):
-    if name in SLOW and folder != "sf0.001":
-        pytest.skip("per-setting sweep runs only on the smallest data set")
     data_dir = os.path.join(data_root, folder)
     cols, expected = duckdb_rows(data_dir, oracle_queries()[name])
     df = job(name)(spark, data_dir)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigon.config import materialize
 from trigon.functions.estimators import scale_factor, scaled_estimate
 from trigon.functions.hashing import HASH_SPACE, priority_hash
 from trigon.operators.graph import _by, canonical_edges, combine_rows, triangle_counts_by, triangle_counts_by_max
@@ -15,6 +16,7 @@ from trigon.operators.sampling import (
     SampleHistory,
     check_capacity,
     priority_sample,
+    sample_guard,
     sample_history,
     with_priority,
 )
@@ -125,6 +127,51 @@ def estimate_triangles(edges: DataFrame, capacity: int, seed, rounding="result")
     )
 
 
+def for_each(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every row once per row of the small parameter table ``settings``, with its columns."""
+    listed = settings.agg(F.collect_list(F.struct(*settings.columns)).alias("all")).select("all").scalar()
+    return rows.withColumn("_all", listed).select(*rows.columns, F.inline("_all"))
+
+
+def estimate_settings(edges: DataFrame, settings: DataFrame) -> DataFrame:
+    """The report of :func:`estimate_triangles` for each row of ``settings`` (setting_id, capacity, seed, rounding).
+
+    Samples of one seed are nested: a smaller one is the head of a larger one.
+    So each seed has one ranked sample, and each triangle in it is found once,
+    with the smallest capacity whose sample holds it.
+    """
+    settings, edges = materialize(settings), materialize(edges.select("src", "dst"))
+    total = edges.count()
+    seeds = settings.groupBy("seed").agg(F.array_sort(F.collect_set("capacity")).alias("capacities"))
+    largest = F.element_at("capacities", -1)
+    hashed = with_priority(for_each(edges, seeds), F.col("seed"))
+    sigmas = SLACK_SIGMAS
+    while True:
+        near = materialize(hashed.where(F.col("h") < sample_guard(F.lit(total), largest, sigmas)))
+        found = seeds.join(near.groupBy("seed").count(), "seed", "left")
+        if found.where(F.coalesce("count", F.lit(0)) < F.least(F.lit(total), largest)).isEmpty():
+            break
+        sigmas *= 4  # hardly ever: widen the guard
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy("h", "src", "dst"))
+    sampled = near.withColumn("rank", rank).withColumn("fits", F.get(F.filter("capacities", lambda c: c >= F.col("rank")), F.lit(0)))
+    sampled = materialize(sampled.where(F.col("fits").isNotNull()).select("seed", "src", "dst", "fits"))
+    counts = triangle_counts_by_max(sampled, "fits", ["seed"]).withColumnRenamed("seed", "of_seed")
+    held = (F.col("seed") == F.col("of_seed")) & (F.col("fits") <= F.col("capacity"))
+    tau = settings.join(counts, held, "left").groupBy(*settings.columns).agg(
+        F.coalesce(F.sum("triangles"), F.lit(0)).cast("bigint").alias("sample_triangles")
+    )
+    t = F.lit(total).cast("bigint")
+    xi = scale_factor(t, F.col("capacity"))
+    return tau.select(
+        *settings.columns,
+        t.alias("total_edges"),
+        F.least(t, F.col("capacity")).alias("sample_edges"),
+        "sample_triangles",
+        xi.alias("xi"),
+        scaled_estimate(xi, F.col("sample_triangles"), F.col("rounding")).alias("estimate"),
+    )
+
+
 def sample_triangle_delta(hist: SampleHistory, by=None) -> DataFrame:
     """Per batch: sampled triangles before, gained through admitted edges, lost through evicted ones, after."""
     b = _by(by)

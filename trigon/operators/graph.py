@@ -116,8 +116,8 @@ def _pivots(edges: DataFrame, by, attr, heavy_degree: int, salts: int) -> DataFr
     """One row per oriented edge (u, v) with the out-lists needed to close its triangles.
 
     ``rest`` holds the part of out(u) ranked above v and ``nb_v`` holds out(v);
-    their common ids are the third vertices. Entries are structs ``(d, w, a0, a1...)``
-    sorted by rank, where ``a<i>`` are the edge attributes asked for.
+    their common ids are the third vertices. Entries are ids, or structs
+    ``(w, a0, a1...)`` where ``a<i>`` are the edge attributes asked for.
     """
     b = _by(by)
     attrs = _attrs(attr)
@@ -127,11 +127,17 @@ def _pivots(edges: DataFrame, by, attr, heavy_degree: int, salts: int) -> DataFr
     out = o.groupBy(*b, "u").agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("nb"), F.first("du").alias("du")
     )
+
+    def entry(x):
+        return F.struct(x["w"].alias("w"), *[x[f"a{i}"].alias(f"a{i}") for i in range(len(attrs))]) if attrs else x["w"]
+
+    # Degrees have done their part once the lists are sorted, so they do not travel on.
+    out = out.withColumn("entries", F.transform("nb", entry))
     cols = [*b, "u", F.col("e.w").alias("v"), F.col("e.d").alias("dv")]
     cols += [F.col(f"e.a{i}").alias(f"a{i}") for i in range(len(attrs))]
     piv = (
-        out.select(*b, "u", "nb", F.posexplode("nb").alias("pos", "e"))
-        .select(*cols, F.slice("nb", F.col("pos") + 2, F.size("nb") - F.col("pos") - 1).alias("rest"))
+        out.select(*b, "u", "entries", F.posexplode("nb").alias("pos", "e"))
+        .select(*cols, F.slice("entries", F.col("pos") + 2, F.size("entries") - F.col("pos") - 1).alias("rest"))
         .where(F.size("rest") > 0)
         .withColumn(
             "_salt",
@@ -141,7 +147,7 @@ def _pivots(edges: DataFrame, by, attr, heavy_degree: int, salts: int) -> DataFr
     heads = out.select(
         *b,
         F.col("u").alias("v"),
-        F.col("nb").alias("nb_v"),
+        F.col("entries").alias("nb_v"),
         F.explode(
             F.when(F.col("du") > heavy_degree, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         ).alias("_salt"),
@@ -150,7 +156,7 @@ def _pivots(edges: DataFrame, by, attr, heavy_degree: int, salts: int) -> DataFr
 
 
 def _common_ids(p: DataFrame) -> Column:
-    return F.array_intersect(F.transform("rest", lambda x: x["w"]), F.transform("nb_v", lambda x: x["w"]))
+    return F.array_intersect("rest", "nb_v")
 
 
 def _with_common_attrs(p: DataFrame, n_attrs: int) -> DataFrame:
@@ -160,10 +166,7 @@ def _with_common_attrs(p: DataFrame, n_attrs: int) -> DataFrame:
     ids are exactly the adjacent equal pairs. The sorted union is its own
     column so that the lambdas below read it instead of re-sorting it.
     """
-    def entry(x):
-        return F.struct(x["w"].alias("w"), *[x[f"a{i}"].alias(f"a{i}") for i in range(n_attrs)])
-
-    q = p.withColumn("_merged", F.array_sort(F.concat(F.transform("rest", entry), F.transform("nb_v", entry))))
+    q = p.withColumn("_merged", F.array_sort(F.concat("rest", "nb_v")))
     merged = F.col("_merged")
     idx = F.when(F.size(merged) >= 2, F.sequence(F.lit(0), F.size(merged) - 2)).otherwise(
         F.array().cast("array<int>")

@@ -22,7 +22,6 @@ once, batch by batch, through a heap of M edges that dates every exit.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heappush, heappushpop
@@ -42,7 +41,10 @@ SLACK_SIGMAS = 10.0
 MIN_CAPACITY = 3
 
 
-def check_capacity(capacity: int) -> int:
+def check_capacity(capacity: int | Column) -> int | Column:
+    """The capacity of a sample; columns of capacities are checked where they come from."""
+    if isinstance(capacity, Column):
+        return capacity
     if int(capacity) < MIN_CAPACITY:
         raise ValueError(f"sample capacity must be at least {MIN_CAPACITY}, got {capacity}")
     return int(capacity)
@@ -72,11 +74,13 @@ def prefix_sizes(edges: DataFrame, by=None) -> DataFrame:
     )
 
 
-def _guard(total: Column, capacity: int, sigmas: float | None) -> Column:
+def sample_guard(total: Column, capacity: int | Column, sigmas: float | None) -> Column:
+    """The priority below which a sample of ``capacity`` out of ``total`` edges almost surely lies."""
     if sigmas is None:
         return F.lit(HASH_SPACE).cast("bigint")
-    keep = capacity + sigmas * math.sqrt(capacity) + 2 * sigmas
-    scaled = F.ceil(F.lit(float(HASH_SPACE)) * F.lit(keep) / total.cast("double"))
+    size = F.lit(capacity).cast("double")
+    keep = size + sigmas * F.sqrt(size) + 2 * sigmas
+    scaled = F.ceil(F.lit(float(HASH_SPACE)) * keep / total.cast("double"))
     return F.when(total <= capacity, F.lit(HASH_SPACE)).otherwise(F.least(F.lit(HASH_SPACE), scaled)).cast("bigint")
 
 
@@ -93,16 +97,16 @@ class SampleHistory:
 
     members: DataFrame  # by..., src, dst, h, entry_idx, exit_idx, last_idx, grand_total (t of the group)
     sizes: DataFrame
-    capacity: int
+    capacity: int | Column
 
 
-def _exit_dater(m: int, keys: int, schema: StructType) -> Callable:
+def _exit_dater(keys: int, schema: StructType) -> Callable:
     """A function over Arrow batches that finds when each edge leaves the sample of its group.
 
     Rows hold ``keys`` group columns, then src, dst, h, entry_idx, last_idx,
-    grand_total and the guards of the batch before and of the last batch (null
-    while all edges fit), ordered by group and entry_idx. A row with a null
-    exit_idx says that a guard left fewer than ``m`` edges.
+    grand_total, the guards of the batch before and of the last batch (null
+    while all edges fit) and the group's capacity ``m``, ordered by group and
+    entry_idx. A row with a null exit_idx says that a guard left fewer than ``m`` edges.
     """
     arrow = to_arrow_schema(schema)
 
@@ -114,7 +118,7 @@ def _exit_dater(m: int, keys: int, schema: StructType) -> Callable:
                 return guard is not None and (len(heap) < m or -heap[0][0] >= guard)
 
             for row in own:
-                src, dst, h, entry, last, total, guard_before, guard_last = row[keys:]
+                src, dst, h, entry, last, total, guard_before, guard_last, m = row[keys:]
                 if entry != now:
                     now = entry
                     if short(guard_before):
@@ -137,13 +141,14 @@ def _exit_dater(m: int, keys: int, schema: StructType) -> Callable:
     return run
 
 
-def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLACK_SIGMAS) -> SampleHistory:
+def sample_history(edges: DataFrame, capacity: int | Column, by=None, sigmas: float = SLACK_SIGMAS) -> SampleHistory:
     """The priority sample after every batch with new edges, as membership ranges.
 
     ``edges`` holds distinct edges per group with ``batch_id`` (the edge's
     first batch) and priority ``h``. Groups of at most M edges keep them all.
     Of each larger group, the ``M * (1 + ln(t / M))`` edges or so that pass the
     guard of their own batch go through one task, which holds M of them at a time.
+    ``capacity`` may be one of the columns ``by``, so that groups differ in it.
     """
     m = check_capacity(capacity)
     b = _by(by)
@@ -154,7 +159,7 @@ def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLA
     in_order = Window.partitionBy(*b).orderBy("batch_idx")
     carried = [*b, "src", "dst", "h", "entry_idx", "last_idx", "grand_total"]
     while True:
-        guard = F.when(F.col("total_edges") > m, _guard(F.col("total_edges"), m, sigmas))
+        guard = F.when(F.col("total_edges") > m, sample_guard(F.col("total_edges"), m, sigmas))
         guards = sizes.withColumn("guard", guard).select(
             *b, "batch_id", F.col("batch_idx").cast("bigint").alias("entry_idx"), F.col("last_idx").cast("bigint").alias("last_idx"),
             "grand_total", "guard", F.lag("guard").over(in_order).alias("guard_before"),
@@ -163,9 +168,9 @@ def sample_history(edges: DataFrame, capacity: int, by=None, sigmas: float = SLA
         located = edges.join(guards, [*b, "batch_id"])
         kept = located.where(F.col("grand_total") <= m).select(*carried[:-2], F.col("last_idx").alias("exit_idx"), *carried[-2:])
         near = located.where((F.col("grand_total") > m) & (F.col("guard").isNull() | (F.col("h") < F.col("guard"))))
-        near = near.select(*carried, "guard_before", "guard_last")
+        near = near.select(*carried, "guard_before", "guard_last", F.lit(m).cast("bigint").alias("m"))
         near = (near.repartition(*b) if b else near.repartition(1)).sortWithinPartitions(*b, "entry_idx")
-        members = materialize(kept.unionByName(near.mapInArrow(_exit_dater(m, len(b), kept.schema), kept.schema)))
+        members = materialize(kept.unionByName(near.mapInArrow(_exit_dater(len(b), kept.schema), kept.schema)))
         if members.where(F.col("exit_idx").isNull()).isEmpty():
             return SampleHistory(members, sizes, m)
         sigmas = 4 * sigmas + SLACK_SIGMAS  # hardly ever: widen the guard
@@ -189,10 +194,10 @@ def priority_sample(edges: DataFrame, capacity: int, seed, by=None) -> DataFrame
         hashed = materialize(with_priority(edges.select("src", "dst"), seed))
         total = hashed.count()
         sigmas = SLACK_SIGMAS
-        near = hashed.where(F.col("h") < _guard(F.lit(total), m, sigmas))
+        near = hashed.where(F.col("h") < sample_guard(F.lit(total), m, sigmas))
         while near.count() < min(total, m):  # hardly ever: widen the guard
             sigmas *= 4
-            near = hashed.where(F.col("h") < _guard(F.lit(total), m, sigmas))
+            near = hashed.where(F.col("h") < sample_guard(F.lit(total), m, sigmas))
         if total > m:
             near = materialize(near.orderBy("h", "src", "dst").limit(m))
         return near.withColumn("grand_total", F.lit(total).cast("bigint"))

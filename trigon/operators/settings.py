@@ -1,8 +1,4 @@
-"""Sampler settings: validation and resolution.
-
-Settings form a small parameter table (one row per run to compare), so the
-usable ones are read on the driver and each becomes its own sampling plan.
-"""
+"""Sampler settings, one row per run to compare: validation and resolution."""
 
 from __future__ import annotations
 
@@ -41,7 +37,3 @@ def resolved_settings(settings: DataFrame, policy: str = "priority") -> DataFram
     return settings.where(setting_reason().isNull() & (_policy() == policy)).select(
         "setting_id", "capacity", "seed", _rounding().alias("rounding")
     )
-
-
-def collect_settings(settings: DataFrame, policy: str = "priority") -> list:
-    return resolved_settings(settings, policy).orderBy("setting_id").collect()

@@ -1,27 +1,15 @@
-"""Runs of the estimator once per sampler setting, and their accuracy."""
+"""Estimates for a table of sampler settings, all in one plan, and their accuracy."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.operators import graph as G
-from trigon.operators.estimate import estimate_history, estimate_triangles
-from trigon.operators.settings import collect_settings, invalid_settings
+from trigon.operators.estimate import estimate_history, estimate_settings, for_each
+from trigon.operators.settings import invalid_settings, resolved_settings
 from trigon.sources.tables import edge_events, sample_settings
 
-SWEEP_COLUMNS = "setting_id bigint, capacity bigint, seed bigint, rounding string, total_edges bigint, " \
-    "sample_edges bigint, sample_triangles bigint, xi double, estimate bigint"
-HISTORY_COLUMNS = "setting_id bigint, batch_id bigint, total_edges bigint, sample_edges bigint, " \
-    "sample_triangles bigint, xi double, estimate bigint"
-
-
-def _union(spark, frames, schema) -> DataFrame:
-    empty = spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, frames, empty)
-
 
 def invalid_sample_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings that cannot run, with the first reason that applies."""
@@ -31,19 +19,7 @@ def invalid_sample_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """One estimate per usable priority setting."""
     edges = G.canonical_edges(edge_events(spark, data_dir).select("src", "dst"))
-    runs = []
-    for s in collect_settings(sample_settings(spark, data_dir)):
-        est = estimate_triangles(edges, s["capacity"], s["seed"], s["rounding"])
-        runs.append(
-            est.select(
-                F.lit(s["setting_id"]).cast("bigint").alias("setting_id"),
-                F.lit(s["capacity"]).cast("bigint").alias("capacity"),
-                F.lit(s["seed"]).cast("bigint").alias("seed"),
-                F.lit(s["rounding"]).alias("rounding"),
-                "*",
-            )
-        )
-    return _union(spark, runs, SWEEP_COLUMNS)
+    return estimate_settings(edges, resolved_settings(sample_settings(spark, data_dir)))
 
 
 def _exact(spark, data_dir) -> DataFrame:
@@ -83,13 +59,8 @@ def seed_mean_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_history_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usable priority setting and batch with new edges, the running report."""
     edges = G.first_batch_edges(edge_events(spark, data_dir).select("src", "dst", "batch_id"))
-    runs = []
-    for s in collect_settings(sample_settings(spark, data_dir)):
-        rep = estimate_history(edges, s["capacity"], s["seed"], s["rounding"])
-        runs.append(
-            rep.select(
-                F.lit(s["setting_id"]).cast("bigint").alias("setting_id"),
-                "batch_id", "total_edges", "sample_edges", "sample_triangles", "xi", "estimate",
-            )
-        )
-    return _union(spark, runs, HISTORY_COLUMNS)
+    settings = resolved_settings(sample_settings(spark, data_dir))
+    report = estimate_history(
+        for_each(edges, settings), F.col("capacity"), F.col("seed"), F.col("rounding"), by=settings.columns
+    )
+    return report.select("setting_id", "batch_id", "total_edges", "sample_edges", "sample_triangles", "xi", "estimate")
