@@ -112,7 +112,7 @@ def start_triangle_estimator(lines: DataFrame, state_dir: str, capacity: int = 4
         t_prev = 0 if prev is None else reports.read(prev).first()["total_edges"]
         t = t_prev + n
         sample = materialize(sample_step(samples.read_latest_before(epoch, SAMPLE_SCHEMA), new, t, m, seed))
-        samples.write(sample, epoch)
+        samples.write_snapshot(sample, epoch)
         tau = G.triangle_count(samples.read(epoch).select("src", "dst")).first()["triangles"]
         xi = scale_factor(F.lit(t), F.lit(m))
         row = spark.createDataFrame([(epoch, n, t, min(t, m), tau)],
@@ -179,11 +179,8 @@ def start_distinct_edges(events: DataFrame, table_dir: str, trigger: dict | None
 
     def step(batch: DataFrame, epoch: int) -> None:
         new = G.first_batch_edges(batch.select("src", "dst", "batch_id"))
-        done = [e for e in table.committed() if e < epoch]
-        if done:
-            seen = spark.read.option("basePath", table.root).parquet(*[f"{table.root}/epoch={e}" for e in done])
-            new = new.join(seen.select("src", "dst"), ["src", "dst"], "left_anti")
-        table.write(new, epoch)
+        seen = table.read_all(schema, before=epoch)
+        table.write(new.join(seen, ["src", "dst"], "left_anti"), epoch)
 
     return _start(events, step, f"{table_dir}/checkpoint", trigger)
 
@@ -195,30 +192,45 @@ def distinct_edges_table(spark, table_dir: str) -> DataFrame:
 # --- exact running counts -----------------------------------------------------------------------
 
 
+EXACT_SCHEMA = "batch_id bigint, total_edges bigint, triangles bigint"
+
+
+def closed_triangles(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``triangles`` (one row, or none) with at least one edge of ``new``, the others from either side."""
+    touched = G.vertex_set(new)
+    ends = [touched.select(F.col("vertex").alias(end), F.lit(True).alias(f"at_{end}")) for end in ("src", "dst")]
+    near = old.join(ends[0], "src", "left").join(ends[1], "dst", "left").where(F.coalesce("at_src", "at_dst", F.lit(False)))
+    edges = near.select("src", "dst", F.lit(0).alias("new")).unionByName(new.select("src", "dst", F.lit(1).alias("new")))
+    return G.triangle_counts_by_max(edges, "new").where(F.col("new") == 1).select("triangles")
+
+
 def start_exact_triangles(events: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keeps the distinct edge set and reports total edges and exact triangles after every batch."""
+    """Keeps the distinct edge set and reports total edges and exact triangles after every batch.
+
+    A batch writes only its new edges. The triangles that they close are added
+    to the last total, so only edges next to a new one are looked at again.
+    """
     spark = events.sparkSession
     graph = EpochStore(spark, f"{state_dir}/graph")
     reports = EpochStore(spark, f"{state_dir}/report")
 
     def step(batch: DataFrame, epoch: int) -> None:
-        prev = graph.read_latest_before(epoch, EDGE_SCHEMA)
-        edges = prev.unionByName(G.canonical_edges(batch.select("src", "dst"))).distinct()
-        graph.write(edges, epoch)
-        reports.write(
-            G.triangle_count(graph.read(epoch)).select(
-                F.lit(epoch).cast("bigint").alias("batch_id"),
-                F.col("edges").alias("total_edges"),
-                "triangles",
-            ),
-            epoch,
+        old = graph.read_all(EDGE_SCHEMA, before=epoch)
+        graph.write(G.canonical_edges(batch.select("src", "dst")).join(old, ["src", "dst"], "left_anti"), epoch)
+        new = graph.read(epoch)
+        last = reports.read_latest_before(epoch, EXACT_SCHEMA).select("total_edges", "triangles")
+        added = G.combine_rows(
+            new.agg(F.count(F.lit(1)).alias("total_edges")),
+            closed_triangles(old, new).agg(F.sum("triangles").alias("triangles")),
         )
+        total = last.unionByName(added).agg(F.sum("total_edges").alias("total_edges"), F.sum("triangles").alias("triangles"))
+        reports.write(total.select(F.lit(epoch).cast("bigint").alias("batch_id"), "total_edges", "triangles"), epoch)
 
     return _start(events, step, f"{state_dir}/checkpoint", trigger)
 
 
 def exact_reports(spark, state_dir: str) -> DataFrame:
-    return EpochStore(spark, f"{state_dir}/report").read_all("batch_id bigint, total_edges bigint, triangles bigint")
+    return EpochStore(spark, f"{state_dir}/report").read_all(EXACT_SCHEMA)
 
 
 # --- change logs ----------------------------------------------------------------------------------
@@ -245,7 +257,7 @@ def start_change_apply(changes: DataFrame, state_dir: str, count_triangles: bool
 
     def step(batch: DataFrame, epoch: int) -> None:
         merged = _merge_changes(state.read_latest_before(epoch, CHANGE_STATE), batch)
-        state.write(merged.select("src", "dst", "seq", "op"), epoch)
+        state.write_snapshot(merged.select("src", "dst", "seq", "op"), epoch)
         if count_triangles:
             present = C.present_edges(state.read(epoch))
             reports.write(
@@ -309,7 +321,7 @@ def start_event_upsert(events: DataFrame, state_dir: str, trigger: dict | None =
         new = event_partials(batch)
         prev = state.read_latest_before(epoch, PARTIAL_SCHEMA)
         kept = prev.join(new.select("input_file").distinct(), "input_file", "left_anti")
-        state.write(kept.unionByName(new), epoch)
+        state.write_snapshot(kept.unionByName(new), epoch)
 
     events = events.select("*", F.col("_metadata.file_path").alias("input_file"))
     return _start(events, step, f"{state_dir}/checkpoint", trigger)
@@ -405,7 +417,7 @@ def start_bernoulli_estimator(lines: DataFrame, state_dir: str, capacity: int =
         t_prev = 0 if last is None else last["total_edges"]
         s = 0 if last is None else last["sample_edges"]
         sample, _, _, ph = bernoulli_step(samples.read_latest_before(epoch, EDGE_SCHEMA), new, s, t_prev, m, seed, epoch)
-        samples.write(sample, epoch)
+        samples.write_snapshot(sample, epoch)
         t = t_prev + n
         tau = G.triangle_count(samples.read(epoch)).first()["triangles"]
         xi = scale_factor(F.lit(t), F.lit(m))
