@@ -39,14 +39,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates.
-
-    Documents without an id stay only if no document of their group has one.
-    """
-    groups = near_duplicate_groups(docs)
-    copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
-    copies = stored(copies.distinct(), "copies")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy"]), "left_anti")
+    """Keeps one row of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    # Ids can be missing or repeated, so each row gets a number, which has to be stored to stay the same.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = near_duplicate_groups(rows.select(rank.alias("rank"), "doc.text"), id_col="rank")
+    copies = stored(groups.filter("rank != component_id").select("rank.row"), "copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
