@@ -1,6 +1,9 @@
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
-from trigon.llm.warc_fixity import audit_replicas, index_records, write_warc
+from trigon.llm.warc_fixity import audit_replicas, index_records, pack_record, stored_ranges, write_warc
 
 SCHEMA = "page_id bigint, url string, html string"
 
@@ -25,3 +28,42 @@ def test_empty_replicas_agree(spark, tmp_path):
     for name in "ab":
         write_warc(none, str(tmp_path / name))
     assert audit_replicas(spark, str(tmp_path / "a"), str(tmp_path / "b")).count() == 0
+
+
+@pytest.fixture(scope="module")
+def replica(spark, tmp_path_factory):
+    """The stored files of 90 pages by name."""
+    folder = tmp_path_factory.mktemp("warc") / "replica"
+    write_warc(spark.range(90).selectExpr("id page_id", "'u' url", "repeat(sha(string(id)), 9) html"), str(folder), records_per_file=30)
+    return {f.name: f.read_bytes() for f in sorted(folder.glob("part-*"))}
+
+
+def copy_of(files: dict[str, bytes], folder: Path) -> str:
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def damaged(content: bytes, at: int) -> bytes:
+    """``content`` with one byte changed on purpose."""
+    return content[:at] + bytes([content[at] ^ 0x55]) + content[at + 1 :]
+
+
+def test_damage_to_stored_bytes_costs_only_the_record_it_touches(spark, replica, tmp_path):
+    name, content = next(iter(replica.items()))
+    ranges = list(stored_ranges(content))
+    # A member's first byte, its compressed data, its checksum and its length.
+    hits = {ranges[i][2]: at for i, at in ((0, ranges[0][0]), (4, ranges[4][0] + 60), (8, ranges[8][1] - 8), (12, ranges[12][1] - 1))}
+    for at in hits.values():
+        content = damaged(content, at)
+    folders = copy_of(replica, tmp_path / "whole"), copy_of(replica | {name: content}, tmp_path / "damaged")
+    found = audit_replicas(spark, *folders).filter("page_id is not null").collect()
+    assert sorted(r.page_id for r in found) == sorted(hits)
+
+
+def test_long_records_are_read_back():
+    packed = pack_record(b"x" * (1 << 24)) + pack_record(b"y")
+    assert packed[-1] == 0
+    assert [(a, b) for a, b, _, readable in stored_ranges(packed) if readable][-1][1] == len(packed)
+    assert all(readable for *_, readable in stored_ranges(packed))

@@ -1,50 +1,83 @@
 """Fixity audit of WARC replicas with Merkle trees.
 
-Records are written to WARC files in a fixed order. The bytes of each record,
-given by its offset and length, are hashed; sixteen neighbours in a row make a
-node, and so on up to one root. Two replicas are equal if their roots are. If
-not, only children of nodes that differ are compared, down to the records.
+Each record is a gzip member of its own, so damage to the stored bytes costs
+the records it touches and no others. The stored bytes of every member of both
+replicas are hashed, and so are the bytes between them that can't be read. The
+hashes of a file are dealt out to leaves by page, whatever else the file holds;
+sixteen neighbouring leaves make a node, and so on up to one root. Two replicas
+are equal if their roots are. If not, only children of nodes that differ are
+compared, down to the leaves and the records in them.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import io
 import re
+import zlib
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.llm.texts import map_batches, stored
+from trigon.llm.texts import map_batches, map_texts, stored
 
 FANOUT = 16
 RECORDS_PER_FILE = 5_000
+LEAVES_PER_FILE = 4_096
+_MEMBER = b"\x1f\x8b\x08"  # how each gzip member begins
+_GZIP = 31  # zlib's number for its format
+_BLOCK = 1 << 14
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]+\r\n)*\r\n")
-_LENGTH = re.compile(rb"\r\nContent-Length: *([0-9]+)", re.IGNORECASE)
 _RECORD_ID = re.compile(rb"\r\nWARC-Record-ID: *<urn:page:([^>\r\n]*)>", re.IGNORECASE)
+_INDEX = "file int, record bigint, start bigint, length bigint, page_id string, readable boolean, hash string, copy bigint"
 
 
-def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
-               records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Writes ``pages`` as gzipped WARC files of about ``records_per_file`` resource records each.
+def pack_record(record: bytes) -> bytes:
+    """``record`` as a gzip member that ends in a zero byte.
 
-    A page's file and place depend on the ids alone, so two replicas of the
-    same pages agree in every offset. Null urls and bodies are written empty.
+    The last byte is the highest one of the record's length. From 16 MiB on it
+    may not be zero; an empty member then follows.
     """
+    member = zlib.compress(record, wbits=_GZIP)
+    return member if member[-1] == 0 else member + zlib.compress(b"", wbits=_GZIP)
+
+
+def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
+    """``id`` and ``member`` (its gzipped resource record) of each page. Null urls and bodies are written empty."""
     body = F.coalesce(F.col(body_col), F.lit(""))
     url = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "[\\r\\n]+", " ")
     page = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
     head = ["WARC/1.0", "WARC-Type: resource", F.concat(F.lit("WARC-Record-ID: <urn:page:"), page, F.lit(">")),
             F.concat(F.lit("WARC-Target-URI: "), url), "Content-Type: text/html",
             F.concat(F.lit("Content-Length: "), F.octet_length(body)), ""]
-    record = F.concat_ws("\r\n", *(F.lit(x) if isinstance(x, str) else x for x in head), body, F.lit(""))
-    files = -(-pages.count() // records_per_file) or 1
-    ordered = pages.select(F.col(id_col).alias("id"), record.alias("value")).repartition(files, "id")
-    ordered = ordered.sortWithinPartitions("id", "value").select("value")
-    # The line separator ends each record's second empty line.
-    ordered.write.option("lineSep", "\r\n").option("compression", "gzip").text(folder)
+    record = F.concat_ws("\r\n", *(F.lit(x) if isinstance(x, str) else x for x in head), body, F.lit(""), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("id"), record.cast("binary").alias("record"))
+    return map_texts(rows, ["id"], "record", "member binary", lambda records: [[pack_record(r) for r in records]])
+
+
+def write_records(records: DataFrame, folder: str, files: int) -> None:
+    """Writes the rows of ``warc_records`` as ``files`` WARC files.
+
+    A record's file depends on its id alone, so two replicas of the same pages
+    have the same files. They are gzip files, though their names end in .txt.
+    """
+    ordered = records.repartition(files, "id").sortWithinPartitions("id", "member")
+    # The line separator is the zero byte in which each member ends.
+    value = F.expr("substring(member, 1, octet_length(member) - 1)").cast("string").alias("value")
+    ordered.select(value).write.option("lineSep", "\0").option("compression", "none").text(folder)
+
+
+def file_count(pages: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> int:
+    """How many files hold ``pages`` with about ``records_per_file`` records each."""
+    return -(-pages.count() // records_per_file) or 1
+
+
+def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
+               records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Writes ``pages`` as WARC files with one gzip member per record."""
+    write_records(warc_records(pages, id_col, url_col, body_col), folder, file_count(pages, records_per_file))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,69 +86,80 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.regexp_extract("path", "part-([0-9]+)", 1).cast("int").alias("file"), "content")
 
 
-def _unpacked(content: bytes) -> bytes:
-    """The content of a gzipped file, as far as it can be read."""
-    out = io.BytesIO()
+def _member(data: memoryview, start: int) -> tuple[int, bytes] | None:
+    """The end and the unpacked content of the gzip member at ``start``; None if it is damaged."""
+    unpack, parts, end = zlib.decompressobj(_GZIP), [], start
     try:
-        with gzip.open(io.BytesIO(content)) as f:
-            while block := f.read(1 << 20):
-                out.write(block)
-    except (OSError, EOFError):
-        pass  # the ranges beyond this point are missing, which the audit reports
-    return out.getvalue()
+        while not unpack.eof:
+            if end >= len(data):
+                return None
+            parts.append(unpack.decompress(data[end : end + _BLOCK]))
+            end = min(end + _BLOCK, len(data))
+    except zlib.error:
+        return None
+    return end - len(unpack.unused_data), b"".join(parts)
+
+
+def stored_ranges(content: bytes) -> Iterator[tuple[int, int, str | None, bool]]:
+    """``start``, ``end``, page id and whether it can be read, for each member of a file and all bytes between them.
+
+    After damage, reading goes on at the next intact member. Members that hold
+    no record of a page have no page id.
+    """
+    data, at, lost = memoryview(content), 0, 0
+    while at < len(data):
+        member = _member(data, at)
+        if member is None:
+            at = content.find(_MEMBER, at + 1)
+            at = len(data) if at < 0 else at
+            continue
+        if lost < at:
+            yield lost, at, None, False
+        header = _HEADER.match(member[1])
+        page = header and _RECORD_ID.search(header[0])
+        yield at, member[0], page[1].decode(errors="replace") if page else None, True
+        at = lost = member[0]
+    if lost < len(data):
+        yield lost, len(data), None, False
 
 
 def index_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, ``record`` (place in the file), ``start``, ``length`` and ``page_id`` of each record of a replica."""
+    """The ranges of all stored bytes of a replica: ``file``, ``record`` (place in the file), ``start``, ``length``,
+    ``page_id``, ``readable``, ``hash``, and ``copy``, which numbers ranges of a file with equal bytes."""
+    names = [column.split()[0] for column in _INDEX.split(", ")]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.string(), pa.int64()]
 
     def index(batches):
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, rows, at = _unpacked(content.as_py()), [], 0
-                while header := _HEADER.match(data, at):
-                    length = int(_LENGTH.search(header[0])[1])
-                    end = header.end() + length + 4
-                    rows.append({"file": file, "record": len(rows), "start": at, "length": end - at,
-                                 "page_id": _RECORD_ID.search(header[0])[1].decode()})
-                    at = end
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                    [("file", pa.int32()), ("record", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("page_id", pa.string())]))
-
-    return map_batches(_files(spark, folder), index, "file int, record bigint, start bigint, length bigint, page_id string")
+                data, rows, copies = content.as_py(), [], Counter()
+                for start, end, page, readable in stored_ranges(data):
+                    digest = hashlib.sha256(memoryview(data)[start:end]).hexdigest()
+                    rows.append((file, len(rows), start, end - start, page, readable, digest, copies[digest]))
+                    copies[digest] += 1
+                columns = zip(*rows) if rows else [[]] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
+    return map_batches(_files(spark, folder), index, _INDEX)
 
-def hash_ranges(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
-    """``file``, ``record`` and ``hash`` of the byte ranges that ``index`` names, in the replica at ``folder``.
 
-    A range beyond the end of its file is hashed as far as it exists; ranges
-    of a missing file have a null hash.
-    """
-    ranges = index.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("record", "start", "length"))).alias("ranges"))
-
-    def digest(batches):
-        for batch in batches:
-            for file, content, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                data = _unpacked(content.as_py()) if content.is_valid else None
-                rows = [{"file": file, "record": r["record"], "hash": None if data is None else
-                         hashlib.sha256(data[r["start"] : r["start"] + r["length"]]).hexdigest()} for r in own.as_py()]
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("file", pa.int32()), ("record", pa.int64()), ("hash", pa.string())]))
+def leaf_hashes(index: DataFrame) -> DataFrame:
+    """``leaf`` and ``hash`` of the leaves that hold the ranges of ``index``, which has their ``leaf``."""
+    return index.groupBy("leaf").agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list("hash"))), 256).alias("hash"))
 
-    joined = ranges.join(_files(spark, folder), "file", "left").select("file", "content", "ranges")
-    return map_batches(joined, digest, "file int, record bigint, hash string")
 
+def merkle_tree(hashes: DataFrame, last: int, fanout: int = FANOUT) -> DataFrame:
+    """Nodes ``level``, ``node`` and ``hash`` over leaves ``leaf``, ``hash`` numbered from 0 to at most ``last``;
+    level 0 holds the leaves.
 
-def merkle_tree(hashes: DataFrame, fanout: int = FANOUT) -> DataFrame:
-    """Nodes ``level``, ``node`` and ``hash`` over leaves ``leaf``, ``hash`` numbered from 0; level 0 holds the leaves.
-
-    A node's hash covers the numbers and hashes of its children. No leaves
-    make no nodes.
+    A node's hash covers the numbers and hashes of its children. Leaves may be
+    missing; nodes without any are missing too.
     """
     level = stored(hashes.select(F.lit(0).alias("level"), F.col("leaf").alias("node"), "hash"), "merkle")
-    last = level.agg(F.max("node")).first()[0] or 0
     tree, depth = level, 0
     while last > 0:
         last, depth = last // fanout, depth + 1
-        children = F.sort_array(F.collect_list(F.struct("node", F.coalesce("hash", F.lit("missing")).alias("hash"))))
+        children = F.sort_array(F.collect_list(F.struct("node", "hash")))
         level = level.groupBy(F.floor(F.col("node") / fanout).alias("parent")).agg(children.alias("c"))
         joined = F.concat_ws(",", F.transform("c", lambda c: F.concat_ws(":", c["node"].cast("string"), c["hash"])))
         level = stored(level.select(F.lit(depth).alias("level"), F.col("parent").alias("node"), F.sha2(joined, 256).alias("hash")), "merkle")
@@ -124,8 +168,9 @@ def merkle_tree(hashes: DataFrame, fanout: int = FANOUT) -> DataFrame:
 
 
 def differing_leaves(first: DataFrame, second: DataFrame, fanout: int = FANOUT) -> DataFrame:
-    """Numbers ``leaf`` of the leaves in which two trees over the same leaves differ, found from the roots down."""
-    depth = first.agg(F.max("level")).first()[0] or 0
+    """Numbers ``leaf`` of the leaves in which two trees of the same height differ or that one of them lacks, found
+    from the roots down."""
+    depth = first.union(second).agg(F.max("level")).first()[0] or 0
     suspects = None
     for level in range(depth, -1, -1):
         nodes = [t.filter(F.col("level") == level).select("node", "hash") for t in (first, second)]
@@ -133,29 +178,23 @@ def differing_leaves(first: DataFrame, second: DataFrame, fanout: int = FANOUT)
             parent = F.floor(F.col("node") / fanout)
             nodes = [n.withColumn("parent", parent).join(suspects, "parent", "left_semi").drop("parent") for n in nodes]
         a, b = nodes[0].alias("a"), nodes[1].alias("b")
-        differ = a.join(b, F.col("a.node") == F.col("b.node")).filter(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
-        suspects = stored(differ.select(F.col("a.node").alias("parent")), "suspects")
+        differ = a.join(b, F.col("a.node") == F.col("b.node"), "full").filter(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
+        suspects = stored(differ.select(F.coalesce("a.node", "b.node").alias("parent")), "suspects")
         if suspects.isEmpty():
             break
     return suspects.withColumnRenamed("parent", "leaf")
 
 
 def audit_replicas(spark: SparkSession, first: str, second: str, fanout: int = FANOUT) -> DataFrame:
-    """Records of the replica at ``first`` whose bytes differ at ``second``: ``page_id``, ``file``, ``record``,
-    ``start`` and ``length`` (offsets in the unpacked file).
-
-    The ranges come from ``first``; equal replicas and empty ones give no rows.
-    """
-    index = stored(index_records(spark, first), "warc-index")
-    # One row per file: how many records all files before it hold.
-    counts = sorted(index.groupBy("file").count().collect())
-    bases, total = [], 0
-    for file, n in counts:
-        bases.append((file, total))
-        total += n
-    bases = stored(spark.createDataFrame(bases, "file int, base bigint"), "warc-bases")
-    leaf = (F.col("base") + F.col("record")).alias("leaf")
-    trees = [merkle_tree(hash_ranges(spark, folder, index).join(bases, "file").select(leaf, "hash"), fanout) for folder in (first, second)]
-    found = differing_leaves(*trees, fanout)
-    numbered = index.join(bases, "file").select("page_id", "file", "record", "start", "length", leaf)
-    return numbered.join(found, "leaf").drop("leaf")
+    """Stored bytes of the replica at ``first`` that the one at ``second`` lacks: ``page_id``, ``file``, ``record``,
+    ``start`` and ``length``. Bytes that can't be read have no page."""
+    leaf = F.col("file").cast("bigint") * LEAVES_PER_FILE + F.crc32(F.coalesce("page_id", F.lit("")).cast("binary")) % LEAVES_PER_FILE
+    indexes = [stored(index_records(spark, folder).withColumn("leaf", leaf), "warc-index") for folder in (first, second)]
+    last = indexes[0].union(indexes[1]).agg(F.max("leaf")).first()[0] or 0
+    found = differing_leaves(*(merkle_tree(leaf_hashes(index), last, fanout) for index in indexes), fanout)
+    found = found.withColumn("differs", F.lit(True))
+    suspects = [index.join(found, "leaf", "left").filter("differs or not readable") for index in indexes]
+    same = ["file", "hash", "copy"]
+    own, other = suspects
+    alone = own.join(other.filter("readable").select(same), same, "left_anti")
+    return alone.select("page_id", "file", "record", "start", "length")
