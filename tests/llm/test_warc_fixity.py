@@ -67,3 +67,20 @@ def test_long_records_are_read_back():
     assert packed[-1] == 0
     assert [(a, b) for a, b, _, readable in stored_ranges(packed) if readable][-1][1] == len(packed)
     assert all(readable for *_, readable in stored_ranges(packed))
+
+
+def test_damage_and_gaps_are_found_on_either_side(spark, replica, tmp_path):
+    (one, content), (two, other), (three, extra) = replica.items()
+    ranges, others = list(stored_ranges(content)), list(stored_ranges(other))
+    # Damaged on purpose: the first replica has a broken first member, and lacks a record and a whole file.
+    first = {one: damaged(content, 0), two: other[: others[5][0]] + other[others[5][1] :]}
+    folders = copy_of(first, tmp_path / "first"), copy_of(replica, tmp_path / "second")
+    lost = sorted([ranges[0][2], others[5][2], *(page for _, _, page, _ in stored_ranges(extra))])
+    for a, b, here, there in ((*folders, "start", "second_start"), (*folders[::-1], "second_start", "start")):
+        rows = audit_replicas(spark, a, b).collect()
+        assert sorted(r.page_id for r in rows if r.page_id) == lost
+        assert all(r[here] is None and r[there] is not None for r in rows if r.page_id)
+        assert [(r[here], r[there]) for r in rows if r.page_id is None] == [(0, None)]
+    # The same unreadable bytes in both replicas are damage too, with a row for each.
+    same = audit_replicas(spark, folders[0], folders[0]).collect()
+    assert sorted((r.page_id, r.start is None, r.second_start is None) for r in same) == [(None, False, True), (None, True, False)]

@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigon.llm.texts import map_batches, map_texts, stored
@@ -186,8 +186,14 @@ def differing_leaves(first: DataFrame, second: DataFrame, fanout: int = FANOUT)
 
 
 def audit_replicas(spark: SparkSession, first: str, second: str, fanout: int = FANOUT) -> DataFrame:
-    """Stored bytes of the replica at ``first`` that the one at ``second`` lacks: ``page_id``, ``file``, ``record``,
-    ``start`` and ``length``. Bytes that can't be read have no page."""
+    """What the replicas at ``first`` and ``second`` don't have in common.
+
+    A row has ``page_id`` and ``file``, then ``record``, ``start`` and
+    ``length`` of the stored bytes at ``first`` and the same at ``second`` as
+    ``second_record``, ``second_start`` and ``second_length``. They are null in
+    the replica that lacks the record. Bytes that can't be read have a row
+    without a page for each replica, also if both have the same.
+    """
     leaf = F.col("file").cast("bigint") * LEAVES_PER_FILE + F.crc32(F.coalesce("page_id", F.lit("")).cast("binary")) % LEAVES_PER_FILE
     indexes = [stored(index_records(spark, folder).withColumn("leaf", leaf), "warc-index") for folder in (first, second)]
     last = indexes[0].union(indexes[1]).agg(F.max("leaf")).first()[0] or 0
@@ -195,6 +201,12 @@ def audit_replicas(spark: SparkSession, first: str, second: str, fanout: int = F
     found = found.withColumn("differs", F.lit(True))
     suspects = [index.join(found, "leaf", "left").filter("differs or not readable") for index in indexes]
     same = ["file", "hash", "copy"]
-    own, other = suspects
-    alone = own.join(other.filter("readable").select(same), same, "left_anti")
-    return alone.select("page_id", "file", "record", "start", "length")
+    nth = F.row_number().over(Window.partitionBy("file", "page_id").orderBy("record")).alias("nth")
+    place = ["record", "start", "length"]
+    alone = [
+        own.join(other.filter("readable").select(same), same, "left_anti").select("file", "page_id", nth, *(F.col(c).alias(prefix + c) for c in place))
+        for own, other, prefix in ((*suspects, ""), (*suspects[::-1], "second_"))
+    ]
+    # Rows without a page find no partner.
+    both = alone[0].join(alone[1], ["file", "page_id", "nth"], "full")
+    return both.select("page_id", "file", *place, *("second_" + c for c in place))
