@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigon.config import new_work_dir
@@ -13,14 +13,17 @@ from trigon.llm.host_quality import judge_documents
 from trigon.llm.language_id import identify_languages, train_tagger
 from trigon.llm.line_dedup import drop_shared_lines
 from trigon.llm.personal_data import scan_personal_data
+from trigon.llm.ranked_search import rank_documents
 from trigon.llm.secret_scan import scan_secrets
 from trigon.llm.sentencepiece_codec import encode_texts
 from trigon.llm.simhash_dedup import near_duplicate_groups
+from trigon.llm.source_mix import mix_sources
 from trigon.llm.token_files import read_token_files, write_token_files
 from trigon.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -109,3 +112,17 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many lines it loses because many documents share them, and the digest of the rest."""
     kept = drop_shared_lines(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", _hex(F.col("kept_text")).alias("kept_sha256"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item the fifty documents that match its terms best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how often a mix takes its words in which sources, by name, weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1  # over a row per source
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), number % len(SOURCE_WEIGHTS))
+    mix = mix_sources(docs, docs.select("source").distinct().select("source", weight.alias("weight")))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", F.get("places", F.lit(0))["slot"].alias("first_slot"))
