@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, empty_documents, odd_documents
 from trigon.llm.host_quality import MEASURES, judge_documents, keep_good_documents
-from trigon.llm.line_dedup import drop_shared_lines
+from trigon.llm.line_dedup import _split_by_key, drop_shared_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHARED = "All rights reserved by the authors of this page"
@@ -72,3 +72,18 @@ def test_shared_lines_equal_brute_force(spark):
     made = sorted((-1 if r.doc_id is None else r.doc_id, r.n_lines, r.n_dropped, r.kept_text) for r in found.collect())
     assert made == without_shared_lines(docs.collect())
     assert drop_shared_lines(empty_documents(spark)).count() == 0
+    # Columns may have any name; those named like a result are replaced.
+    clashing = docs.withColumns({c: F.lit(7) for c in ("row", "at", "doc", "slot", "n_lines")})
+    again = drop_shared_lines(clashing).collect()
+    assert {(r.row, r.at, r.doc, r.slot) for r in again} == {(7, 7, 7, 7)}
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_lines, r.n_dropped, r.kept_text) for r in again) == made
+
+
+def test_few_bits_split_rows_without_loss(spark):
+    rows = spark.range(2000).select(F.struct("id").alias("row"))
+    keys = rows.filter("row.id % 100 = 0")
+    for bits in (8, 26):
+        hit, missed = _split_by_key(rows, keys, bits)
+        assert hit.union(missed).distinct().count() == 2000 == hit.count() + missed.count()
+        assert missed.join(keys, "row").count() == 0
+        assert hit.count() >= 20

@@ -1,7 +1,8 @@
 """Removes lines that many documents share, such as licences and navigation bars.
 
 Only DataFrame functions are used. Lines are compared by two hashes of their
-normal form; the texts themselves move once, to meet the positions to drop.
+normal form. Texts that lose lines move once, to meet the positions to drop;
+the others stay where they are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from trigon.llm.texts import let, stored
 
 BLANKS = " \t\n\x0b\f\r"
+FIELD_BITS = 26  # 2^26 bits, a million words of 64, tell which texts may lose lines
 
 
 def _lines(text: Column) -> Column:
@@ -31,6 +33,21 @@ def _keys(text: Column, min_chars: int) -> Column:
     return F.transform(F.transform(_lines(text), lambda line: F.btrim(line, F.lit(BLANKS))), key)
 
 
+def _split_by_key(rows: DataFrame, keys: DataFrame, bits: int = FIELD_BITS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``row`` may be in ``keys``, and those whose ``row`` is not.
+
+    A bit field of fixed size has a bit set for each key, so it can go to every
+    task. The more keys there are, the more other rows are in the first part.
+    """
+    hashed = F.xxhash64("row")
+    slot = F.shiftrightunsigned(hashed, 70 - bits)
+    bit = F.expr("shiftleft(1L, cast(xxhash64(row) & 63 as int))")
+    field = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    met = rows.join(F.broadcast(field), slot == field["slot"], "left")
+    hit = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return met.filter(hit).select(rows.columns), met.filter(~hit).select(rows.columns)
+
+
 def drop_shared_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -67,14 +84,18 @@ def drop_shared_lines(
         )
         return F.array_join(F.flatten(between), "\n")
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    same = (drops["row.id"].eqNullSafe(docs[id_col])) & (drops["row.text"] == F.xxhash64(docs[text_col]))
-    joined = docs.join(drops.withColumnRenamed("at", "__dropped"), same, "left").drop("row")
-    made = {
-        "n_lines": F.size(_lines(F.col(text_col))).cast("bigint"),
-        "n_dropped": F.coalesce(F.size("__dropped"), F.lit(0)).cast("bigint"),
-        "kept_text": F.when(F.col("__dropped").isNull(), text).otherwise(
-            let(_lines(F.col(text_col)), lambda x: kept(x, F.col("__dropped")))
-        ),
-    }
-    return joined.withColumns(made).drop("__dropped")
+    losing, whole = _split_by_key(docs.select(F.struct("*").alias("doc"), row.alias("row")), drops.select("row"))
+    # The positions grow with the documents, so they are never sent to every task.
+    joined = losing.join(drops.hint("merge"), "row", "left").select("doc", "at")
+    joined = joined.union(whole.select("doc", F.lit(None).cast("array<int>")))
+    text = F.coalesce(F.col("doc")[text_col], F.lit(""))
+    made = joined.select(
+        "doc",
+        F.struct(
+            F.size(_lines(text)).cast("bigint").alias("n_lines"),
+            F.coalesce(F.size("at"), F.lit(0)).cast("bigint").alias("n_dropped"),
+            F.when(F.col("at").isNull(), text).otherwise(let(_lines(text), lambda x: kept(x, F.col("at")))).alias("kept_text"),
+        ).alias("made"),
+    )
+    new = made.schema["made"].dataType.names
+    return made.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in new), "made.*")
