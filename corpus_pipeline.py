@@ -28,14 +28,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that many documents share, and counts the characters of changed texts anew."""
-    lines = drop_shared_lines(docs)
+    """Drops lines that many documents share, and counts the characters of changed texts anew.
+
+    Every row stays, null and empty texts as they are; an empty table stays empty.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Packed together, the other columns can have any name.
+    lines = drop_shared_lines(docs.select("doc_id", "text", F.struct(*others).alias("others")))
     changed = F.col("n_dropped") > 0
-    text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
-    made = {"text": text}
-    if "n_chars" in docs.columns:
-        made["n_chars"] = F.when(changed, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return lines.withColumns(made).select(docs.columns)
+    made = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id")}
+    made["text"] = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
+    if "n_chars" in others:
+        made["n_chars"] = F.when(changed, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(made["n_chars"])
+    return lines.select(*(made[c].alias(c) for c in docs.columns))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
