@@ -8,9 +8,14 @@ order and client clocks do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigon.config import materialize
+from trigon.operators import graph as G
+
 OPS = ("+", "-")
 
 
@@ -30,13 +35,14 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def valid_changes(changes: DataFrame) -> DataFrame:
-    """Valid changes as (least, greatest) pairs with ``seq`` and a trimmed ``op``."""
+def valid_changes(changes: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Valid changes as (least, greatest) pairs with ``seq``, a trimmed ``op`` and the columns ``keep``."""
     return changes.where(change_reason().isNull()).select(
         "seq",
         F.least("src", "dst").alias("src"),
         F.greatest("src", "dst").alias("dst"),
         F.trim(F.col("op")).alias("op"),
+        *keep,
     )
 
 
@@ -58,3 +64,47 @@ def present_edges(latest: DataFrame) -> DataFrame:
 def apply_edge_changes(changes: DataFrame) -> DataFrame:
     """The current edge set: pairs whose deciding change is an insert."""
     return present_edges(latest_changes(valid_changes(changes)))
+
+
+HOUR = 3600  # seconds
+OPEN_END = 1 << 62
+
+
+def presence_spans(changes: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and ``spans`` of each edge ever present: from which hour on it is there, and from which hour on no more.
+
+    Hours count from 1970. The graph at the end of an hour follows from all
+    changes up to then, so a late change with a higher ``seq`` counts from its
+    own hour on, and one with a lower ``seq`` changes nothing. Changes are
+    reduced to one per edge and hour before they are put in order.
+    """
+    hour = F.floor(F.unix_seconds("changed_at") / HOUR).alias("hour")
+    usable = valid_changes(changes, keep=[hour])
+    hourly = usable.groupBy("src", "dst", "hour").agg(F.max(F.struct("seq", "op")).alias("last"))
+    in_order = Window.partitionBy("src", "dst").orderBy("hour")
+    so_far = hourly.select("src", "dst", "hour", (F.max("last").over(in_order)["op"] == "+").alias("there"))
+    before = F.coalesce(F.lag("there").over(in_order), F.lit(False))
+    switches = so_far.withColumn("before", before).filter(F.col("there") != F.col("before"))
+    ends = switches.withColumn("end", F.coalesce(F.lead("hour").over(in_order), F.lit(OPEN_END)))
+    return ends.filter("there").groupBy("src", "dst").agg(F.collect_list(F.struct(F.col("hour").alias("start"), "end")).alias("spans"))
+
+
+def hourly_graph(changes: DataFrame) -> DataFrame:
+    """Per hour with a valid change: ``hour`` (its start), and ``edges`` and ``triangles`` of the graph at its end.
+
+    No graph is counted twice: each edge and each triangle adds one where it
+    appears and takes one away where it goes, and these steps are summed up
+    over the hours.
+    """
+    edges = materialize(presence_spans(changes))
+
+    def steps(spans: DataFrame, name: str) -> DataFrame:
+        each = F.array(F.struct(F.col("start").alias("hour"), F.lit(1).alias("n")), F.struct(F.col("end").alias("hour"), F.lit(-1).alias("n")))
+        return spans.select(F.inline(each)).groupBy("hour").agg(F.sum("n").alias(name))
+
+    hours = valid_changes(changes, keep=[F.floor(F.unix_seconds("changed_at") / HOUR).alias("hour")]).select("hour").distinct()
+    table = hours.join(steps(edges.select(F.inline("spans")), "edges"), "hour", "left")
+    table = table.join(steps(G.triangle_spans(edges), "triangles"), "hour", "left")
+    so_far = Window.orderBy("hour")  # over a row per hour
+    counts = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(name) for name in ("edges", "triangles")]
+    return table.select(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour"), *counts)

@@ -16,7 +16,8 @@ high-degree heads, since a hub is the head of most of its edges.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,8 +160,8 @@ def _common_ids(p: DataFrame) -> Column:
     return F.array_intersect("rest", "nb_v")
 
 
-def _with_common_attrs(p: DataFrame, n_attrs: int) -> DataFrame:
-    """Adds ``common``: third vertices with, per attribute, the largest value over the three edges.
+def _with_common_attrs(p: DataFrame, n_attrs: int, combine: Callable[..., Column] = F.greatest) -> DataFrame:
+    """Adds ``common``: third vertices with, per attribute, the three edges' values combined, by default the largest.
 
     Both lists hold distinct ids, so after sorting their union by id the common
     ids are exactly the adjacent equal pairs. The sorted union is its own
@@ -177,7 +178,7 @@ def _with_common_attrs(p: DataFrame, n_attrs: int) -> DataFrame:
         lambda i: F.struct(
             merged[i]["w"].alias("w"),
             *[
-                F.greatest(F.col(f"a{k}"), merged[i][f"a{k}"], merged[i + 1][f"a{k}"]).alias(f"a{k}")
+                combine(F.col(f"a{k}"), merged[i][f"a{k}"], merged[i + 1][f"a{k}"]).alias(f"a{k}")
                 for k in range(n_attrs)
             ],
         ),
@@ -248,6 +249,24 @@ def triangle_counts_by_max(edges: DataFrame, attr, by=None, heavy_degree: int =
     )
 
 
+def common_spans(*spans: Column) -> Column:
+    """Where several lists of disjoint spans (start, end exclusive) overlap."""
+
+    def overlap(a: Column, b: Column) -> Column:
+        def cut(x: Column, y: Column) -> Column:
+            return F.struct(F.greatest(x["start"], y["start"]).alias("start"), F.least(x["end"], y["end"]).alias("end"))
+
+        return F.filter(F.flatten(F.transform(a, lambda x: F.transform(b, lambda y: cut(x, y)))), lambda s: s["start"] < s["end"])
+
+    return reduce(overlap, spans)
+
+
+def triangle_spans(edges: DataFrame, heavy_degree: int = HEAVY_DEGREE, salts: int = HEAVY_SALTS) -> DataFrame:
+    """``start`` and ``end`` of each span in which a triangle exists, given the ``spans`` of each edge."""
+    p = _with_common_attrs(_pivots(edges, None, "spans", heavy_degree, salts), 1, common_spans)
+    return p.select(F.explode("common").alias("x")).select(F.inline("x.a0"))
+
+
 def local_triangle_counts(edges: DataFrame, vertices: DataFrame | None = None, by=None,
                           heavy_degree: int = HEAVY_DEGREE, salts: int = HEAVY_SALTS) -> DataFrame:
     """Triangles containing each vertex; vertices of ``vertices`` in none get 0.

@@ -65,6 +65,11 @@ def changes_triangle_estimate(spark: SparkSession, data_dir: str, capacity: int
     return estimate_triangles(apply_edge_changes(spark, data_dir), capacity, seed)
 
 
+def changes_exact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges and triangles of the graph after each hour of the change log."""
+    return C.hourly_graph(edge_changes(spark, data_dir))
+
+
 def triangle_delta(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DELTA_CUTOFF) -> DataFrame:
     """Triangles gained and lost between the graph as of ``cutoff`` and the graph after all changes.
 

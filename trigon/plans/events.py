@@ -23,6 +23,7 @@ from trigon.operators.estimate import (
     report_from_history,
     sample_triangle_delta as _sample_triangle_delta,
 )
+from trigon.operators.truss import truss_numbers
 from trigon.sources.tables import edge_events
 
 CAPACITY = 400_000
@@ -82,6 +83,11 @@ def top_local_triangle_vertices(spark: SparkSession, data_dir: str, k: int = 100
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), "vertex", "triangles")
 
 
+def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edge the strongest k-truss that holds it, which tells dense communities from loose ties."""
+    return truss_numbers(_edges(spark, data_dir))
+
+
 def hub_triangle_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hub (degree squared at least twice the number of edges) its degree and its share of all triangles."""
     edges = materialize(_edges(spark, data_dir))
