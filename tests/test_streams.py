@@ -63,6 +63,12 @@ def test_estimators_keep_their_sample(spark, tmp_path, start):
     if start is J.start_triangle_estimator:
         assert set(held) == sample(seen[-1], 30, 42)
         assert [r.sample_triangles for r in reports] == [len(triangles(sample(s, 30, 42))) for s in seen]
+        changes = sorted(J.sample_changes(spark, state).collect(), key=lambda r: r.batch_id)
+        samples = [set(), *(sample(s, 30, 42) for s in seen)]
+        for row, old, new in zip(changes, samples, samples[1:]):
+            before, after = set(triangles(old)), set(triangles(new))
+            expected = (len(new - old), len(old - new), len(after - before), len(before - after), len(after))
+            assert tuple(row)[1:] == expected
     assert not os.path.exists(f"{state}/sample/epoch=0")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ from trigon.functions.parsing import TOKENS, token_fields, with_line_tokens
 from trigon.operators import changes as C
 from trigon.operators import graph as G
 from trigon.operators.estimate import phase
+from trigon.operators.sample_changes import SampleChange, closed_triangles, sample_change
 from trigon.operators.sampling import SLACK_SIGMAS, check_capacity
 from trigon.streaming.sources import number_lines
 from trigon.streaming.store import EpochStore
@@ -34,6 +35,7 @@ REPORT_SCHEMA = (
 )
 EDGE_SCHEMA = "src bigint, dst bigint"
 SAMPLE_SCHEMA = "src bigint, dst bigint, h bigint"
+CHANGE_SCHEMA = "batch_id bigint, admitted bigint, evicted bigint, gained bigint, lost bigint, sample_triangles bigint"
 
 
 def _start(df: DataFrame, step, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
@@ -80,6 +82,33 @@ def sample_step(prev_sample: DataFrame, new_edges: DataFrame, total: int, capaci
     return pool.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= m).drop("_rank")
 
 
+class SampleReports:
+    """The reports of an estimator stream, one per batch with new edges, and the counters they carry on."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, capacity: int, rounding: str):
+        self.store = EpochStore(spark, f"{state_dir}/report")
+        self.capacity, self.rounding = capacity, rounding
+
+    def before(self, epoch: int) -> Row:
+        """The last report before ``epoch``; at first, one of an empty sample."""
+        last = self.store.latest_before(epoch)
+        return Row(total_edges=0, sample_edges=0, sample_triangles=0) if last is None else self.store.read(last).first()
+
+    def write(self, epoch: int, new_edges: int, change: SampleChange, phase_name: str | None = None) -> None:
+        """Adds ``change`` to the last report's triangles and writes the report of ``epoch``."""
+        last, m = self.before(epoch), self.capacity
+        total, triangles = last.total_edges + new_edges, last.sample_triangles + change.gained - change.lost
+        counts = "batch_id bigint, batch_edges bigint, total_edges bigint, sample_edges bigint, sample_triangles bigint"
+        changes = "admitted bigint, evicted bigint, gained bigint, lost bigint"
+        row = self.store.spark.createDataFrame(
+            [(epoch, new_edges, total, min(total, m), triangles, *change)], f"{counts}, {changes}"
+        )
+        xi = scale_factor(F.lit(total), F.lit(m))
+        name = F.lit(phase_name) if phase_name else phase(F.lit(total), F.lit(last.total_edges), m)
+        estimate = scaled_estimate(xi, F.col("sample_triangles"), self.rounding)
+        self.store.write(row.select("*", xi.alias("xi"), estimate.alias("estimate"), name.alias("phase")), epoch)
+
+
 def start_triangle_estimator(lines: DataFrame, state_dir: str, capacity: int = 400_000, seed=42,
                              rounding: str = "result", assume_distinct: bool = False,
                              trigger: dict | None = None) -> StreamingQuery:
@@ -89,7 +118,9 @@ def start_triangle_estimator(lines: DataFrame, state_dir: str, capacity: int = 4
     against every edge seen before (state kept in RocksDB); batches with no
     new edge write nothing. After each batch the sample snapshot and the
     report row (t, sample size, sampled triangles, xi, estimate, phase) are
-    written under the batch's epoch.
+    written under the batch's epoch. Triangles are not counted anew: those with
+    an admitted edge are added to the last report's, those with an evicted one
+    taken away.
     """
     m = check_capacity(capacity)
     spark = lines.sparkSession
@@ -101,37 +132,30 @@ def start_triangle_estimator(lines: DataFrame, state_dir: str, capacity: int = 4
     if not assume_distinct:
         edges = edges.dropDuplicates(["src", "dst"])
     samples = EpochStore(spark, f"{state_dir}/sample")
-    reports = EpochStore(spark, f"{state_dir}/report")
+    reports = SampleReports(spark, state_dir, m, rounding)
 
     def step(batch: DataFrame, epoch: int) -> None:
         new = materialize(batch.select("src", "dst").distinct())
         n = new.count()
         if n == 0:
             return
-        prev = reports.latest_before(epoch)
-        t_prev = 0 if prev is None else reports.read(prev).first()["total_edges"]
-        t = t_prev + n
-        sample = materialize(sample_step(samples.read_latest_before(epoch, SAMPLE_SCHEMA), new, t, m, seed))
-        samples.write_snapshot(sample, epoch)
-        tau = G.triangle_count(samples.read(epoch).select("src", "dst")).first()["triangles"]
-        xi = scale_factor(F.lit(t), F.lit(m))
-        row = spark.createDataFrame([(epoch, n, t, min(t, m), tau)],
-                                    "batch_id bigint, batch_edges bigint, total_edges bigint, sample_edges bigint, "
-                                    "sample_triangles bigint")
-        report = row.select(
-            "*",
-            xi.alias("xi"),
-            scaled_estimate(xi, F.col("sample_triangles"), rounding).alias("estimate"),
-            phase(F.col("total_edges"), F.lit(t_prev), m).alias("phase"),
-        )
-        reports.write(report, epoch)
+        before = samples.read_latest_before(epoch, SAMPLE_SCHEMA)
+        samples.write_snapshot(sample_step(before, new, reports.before(epoch).total_edges + n, m, seed), epoch)
+        reports.write(epoch, n, sample_change(before, samples.read(epoch)))
 
     return _start(edges, step, f"{state_dir}/checkpoint", trigger)
 
 
 def estimator_reports(spark, state_dir: str) -> DataFrame:
-    """All report rows written by :func:`start_triangle_estimator`."""
-    return EpochStore(spark, f"{state_dir}/report").read_all(REPORT_SCHEMA)
+    """All report rows written by an estimator stream."""
+    names = [field.split()[0] for field in REPORT_SCHEMA.split(", ")]
+    return EpochStore(spark, f"{state_dir}/report").read_all(REPORT_SCHEMA).select(*names)
+
+
+def sample_changes(spark, state_dir: str) -> DataFrame:
+    """Per batch with new edges, the edges and triangles that an estimator's sample gained and lost."""
+    names = [field.split()[0] for field in CHANGE_SCHEMA.split(", ")]
+    return EpochStore(spark, f"{state_dir}/report").read_all(CHANGE_SCHEMA).select(*names)
 
 
 def final_report(spark, state_dir: str) -> DataFrame:
@@ -195,15 +219,6 @@ def distinct_edges_table(spark, table_dir: str) -> DataFrame:
 EXACT_SCHEMA = "batch_id bigint, total_edges bigint, triangles bigint"
 
 
-def closed_triangles(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``triangles`` (one row, or none) with at least one edge of ``new``, the others from either side."""
-    touched = G.vertex_set(new)
-    ends = [touched.select(F.col("vertex").alias(end), F.lit(True).alias(f"at_{end}")) for end in ("src", "dst")]
-    near = old.join(ends[0], "src", "left").join(ends[1], "dst", "left").where(F.coalesce("at_src", "at_dst", F.lit(False)))
-    edges = near.select("src", "dst", F.lit(0).alias("new")).unionByName(new.select("src", "dst", F.lit(1).alias("new")))
-    return G.triangle_counts_by_max(edges, "new").where(F.col("new") == 1).select("triangles")
-
-
 def start_exact_triangles(events: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps the distinct edge set and reports total edges and exact triangles after every batch.
 
@@ -405,29 +420,17 @@ def start_bernoulli_estimator(lines: DataFrame, state_dir: str, capacity: int =
     if not assume_distinct:
         edges = edges.dropDuplicates(["src", "dst"])
     samples = EpochStore(spark, f"{state_dir}/sample")
-    reports = EpochStore(spark, f"{state_dir}/report")
+    reports = SampleReports(spark, state_dir, m, rounding)
 
     def step(batch: DataFrame, epoch: int) -> None:
         new = materialize(batch.select("src", "dst").distinct())
         n = new.count()
         if n == 0:
             return
-        prev = reports.latest_before(epoch)
-        last = None if prev is None else reports.read(prev).first()
-        t_prev = 0 if last is None else last["total_edges"]
-        s = 0 if last is None else last["sample_edges"]
-        sample, _, _, ph = bernoulli_step(samples.read_latest_before(epoch, EDGE_SCHEMA), new, s, t_prev, m, seed, epoch)
+        last = reports.before(epoch)
+        before = samples.read_latest_before(epoch, EDGE_SCHEMA)
+        sample, _, _, phase_name = bernoulli_step(before, new, last.sample_edges, last.total_edges, m, seed, epoch)
         samples.write_snapshot(sample, epoch)
-        t = t_prev + n
-        tau = G.triangle_count(samples.read(epoch)).first()["triangles"]
-        xi = scale_factor(F.lit(t), F.lit(m))
-        row = spark.createDataFrame([(epoch, n, t, min(t, m), tau, ph)],
-                                    "batch_id bigint, batch_edges bigint, total_edges bigint, sample_edges bigint, "
-                                    "sample_triangles bigint, phase string")
-        reports.write(
-            row.select("batch_id", "batch_edges", "total_edges", "sample_edges", "sample_triangles", xi.alias("xi"),
-                       scaled_estimate(xi, F.col("sample_triangles"), rounding).alias("estimate"), "phase"),
-            epoch,
-        )
+        reports.write(epoch, n, sample_change(before, samples.read(epoch)), phase_name)
 
     return _start(edges, step, f"{state_dir}/checkpoint", trigger)
