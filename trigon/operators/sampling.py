@@ -16,22 +16,18 @@ pass, the guard is widened, so the result stays exact.
 For a history, the sample after batch b is drawn from the edges whose batch
 is at most b. An edge can only enter a sample in its own batch (the
 threshold only falls as t grows), so the guard of its own batch leaves about
-``M * (1 + ln(t / M))`` edges, however many batches there are. These pass
-once, batch by batch, through a heap of M edges that dates every exit.
+``M * (1 + ln(t / M))`` edges, however many batches there are. The sample
+after a batch ends at its M-th smallest priority. Counts per range of
+priorities and batch tell in which range that is, so that only the edges of
+this range are put in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from heapq import heappush, heappushpop
-from itertools import groupby, islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from trigon.config import materialize
 from trigon.functions.hashing import HASH_SPACE, priority_hash, unit_hash
@@ -39,6 +35,7 @@ from trigon.operators.graph import _by
 
 SLACK_SIGMAS = 10.0
 MIN_CAPACITY = 3
+BANDS = 64  # ranges of priorities per doubling; one near the end of a sample holds about a hundredth of it
 
 
 def check_capacity(capacity: int | Column) -> int | Column:
@@ -100,45 +97,41 @@ class SampleHistory:
     capacity: int | Column
 
 
-def _exit_dater(keys: int, schema: StructType) -> Callable:
-    """A function over Arrow batches that finds when each edge leaves the sample of its group.
+def _with_exits(near: DataFrame, guards: DataFrame, m: int | Column, b: list[str]) -> DataFrame | None:
+    """Adds ``exit_idx`` to the edges that are ever in a sample; None if a guard has left too few edges.
 
-    Rows hold ``keys`` group columns, then src, dst, h, entry_idx, last_idx,
-    grand_total, the guards of the batch before and of the last batch (null
-    while all edges fit) and the group's capacity ``m``, ordered by group and
-    entry_idx. A row with a null exit_idx says that a guard left fewer than ``m`` edges.
+    ``near`` holds src, dst, h, entry_idx, last_idx and ``full_idx``, the last
+    batch up to which all edges fit. ``guards`` has the guard of each later batch.
     """
-    arrow = to_arrow_schema(schema)
-
-    def members(rows):
-        for group, own in groupby(rows, key=lambda row: row[:keys]):
-            heap, now = [], None  # the sample, its largest priority first
-
-            def short(guard) -> bool:
-                return guard is not None and (len(heap) < m or -heap[0][0] >= guard)
-
-            for row in own:
-                src, dst, h, entry, last, total, guard_before, guard_last, m = row[keys:]
-                if entry != now:
-                    now = entry
-                    if short(guard_before):
-                        yield *group, src, dst, h, entry, None, last, total
-                edge = (-h, -src, -dst, entry)
-                if len(heap) < m:
-                    heappush(heap, edge)
-                    continue
-                h, src, dst, since = heappushpop(heap, edge)
-                if since < entry:
-                    yield *group, -src, -dst, -h, since, entry - 1, last, total
-            for h, src, dst, since in heap:
-                yield *group, -src, -dst, -h, since, None if short(guard_last) else last, last, total
-
-    def run(batches):
-        found = members(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        while rows := list(islice(found, 10_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
-
-    return run
+    near = materialize(near.withColumn("band", F.floor(F.log2(F.col("h") + 1) * BANDS)))
+    new = near.groupBy(*b, "band", F.col("entry_idx").alias("batch_idx")).agg(F.count(F.lit(1)).alias("new"))
+    cells = near.groupBy(*b, "band").agg(F.first("last_idx").alias("last_idx"))
+    cells = cells.select(*b, "band", F.explode(F.sequence(F.lit(0).cast("bigint"), "last_idx")).alias("batch_idx"))
+    held = F.coalesce(F.sum("new").over(Window.partitionBy(*b, "band").orderBy("batch_idx")), F.lit(0))
+    up_to = F.sum("held").over(Window.partitionBy(*b, "batch_idx").orderBy("band"))
+    cells = cells.join(new, [*b, "band", "batch_idx"], "left").withColumn("held", held).withColumn("up_to", up_to)
+    last_band = (F.col("up_to") >= m) & (F.col("up_to") - F.col("held") < m)
+    ends = guards.join(cells.where(last_band), [*b, "batch_idx"]).select(
+        *b, "batch_idx", "band", "guard", (m - F.col("up_to") + F.col("held")).alias("place")
+    )
+    key = F.struct("h", "src", "dst")
+    rank = F.row_number().over(Window.partitionBy(*b, "batch_idx").orderBy("h", "src", "dst"))
+    ranked = near.join(ends, [*b, "band"]).where(F.col("entry_idx") <= F.col("batch_idx")).withColumn("rank", rank)
+    limits = materialize(ranked.where(F.col("rank") == F.col("place")).select(*b, "band", "batch_idx", "guard", key.alias("limit")))
+    if limits.where(F.col("limit.h") < F.col("guard")).count() < guards.count():
+        return None
+
+    # Limits only fall, so an edge outlasts the batches whose limit lies in a higher range than its own.
+    own = limits.groupBy(*b, "band").agg(
+        F.max("batch_idx").alias("latest"), F.collect_list(F.struct("batch_idx", "limit")).alias("limits")
+    )
+    higher = Window.partitionBy(*b).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = near.select(*b, "band").distinct().join(own, [*b, "band"], "left").select(
+        *b, "band", "limits", F.max("latest").over(higher).alias("outlasted")
+    )
+    under = F.filter("limits", lambda x: key <= x["limit"])
+    exit_idx = F.greatest("full_idx", "outlasted", F.array_max(F.transform(under, lambda x: x["batch_idx"])))
+    return near.join(bands, [*b, "band"]).withColumn("exit_idx", exit_idx).where(F.col("exit_idx") >= F.col("entry_idx"))
 
 
 def sample_history(edges: DataFrame, capacity: int | Column, by=None, sigmas: float = SLACK_SIGMAS) -> SampleHistory:
@@ -146,8 +139,8 @@ def sample_history(edges: DataFrame, capacity: int | Column, by=None, sigmas: fl
 
     ``edges`` holds distinct edges per group with ``batch_id`` (the edge's
     first batch) and priority ``h``. Groups of at most M edges keep them all.
-    Of each larger group, the ``M * (1 + ln(t / M))`` edges or so that pass the
-    guard of their own batch go through one task, which holds M of them at a time.
+    Of each larger group, only the ``M * (1 + ln(t / M))`` edges or so that pass
+    the guard of their own batch are looked at.
     ``capacity`` may be one of the columns ``by``, so that groups differ in it.
     """
     m = check_capacity(capacity)
@@ -156,23 +149,23 @@ def sample_history(edges: DataFrame, capacity: int | Column, by=None, sigmas: fl
     sizes = materialize(
         prefix_sizes(edges, b).withColumn("grand_total", F.max("total_edges").over(Window.partitionBy(*b)))
     )
-    in_order = Window.partitionBy(*b).orderBy("batch_idx")
-    carried = [*b, "src", "dst", "h", "entry_idx", "last_idx", "grand_total"]
+    carried = [*b, "src", "dst", "h", "entry_idx", "exit_idx", "last_idx", "grand_total"]
+    fits = F.col("total_edges") <= m
     while True:
-        guard = F.when(F.col("total_edges") > m, sample_guard(F.col("total_edges"), m, sigmas))
-        guards = sizes.withColumn("guard", guard).select(
-            *b, "batch_id", F.col("batch_idx").cast("bigint").alias("entry_idx"), F.col("last_idx").cast("bigint").alias("last_idx"),
-            "grand_total", "guard", F.lag("guard").over(in_order).alias("guard_before"),
-            F.min("guard").over(Window.partitionBy(*b)).alias("guard_last"),
+        batches = sizes.select(
+            *b, "batch_id", F.col("batch_idx").cast("bigint").alias("batch_idx"), F.col("last_idx").cast("bigint").alias("last_idx"),
+            "grand_total", F.when(~fits, sample_guard(F.col("total_edges"), m, sigmas)).alias("guard"),
+            F.max(F.when(fits, F.col("batch_idx"))).over(Window.partitionBy(*b)).cast("bigint").alias("full_idx"),
         )
-        located = edges.join(guards, [*b, "batch_id"])
-        kept = located.where(F.col("grand_total") <= m).select(*carried[:-2], F.col("last_idx").alias("exit_idx"), *carried[-2:])
+        located = edges.join(batches.withColumnRenamed("batch_idx", "entry_idx"), [*b, "batch_id"])
+        kept = located.where(F.col("grand_total") <= m).withColumn("exit_idx", F.col("last_idx")).select(*carried)
         near = located.where((F.col("grand_total") > m) & (F.col("guard").isNull() | (F.col("h") < F.col("guard"))))
-        near = near.select(*carried, "guard_before", "guard_last", F.lit(m).cast("bigint").alias("m"))
-        near = (near.repartition(*b) if b else near.repartition(1)).sortWithinPartitions(*b, "entry_idx")
-        members = materialize(kept.unionByName(near.mapInArrow(_exit_dater(len(b), kept.schema), kept.schema)))
-        if members.where(F.col("exit_idx").isNull()).isEmpty():
-            return SampleHistory(members, sizes, m)
+        guards = batches.where(F.col("guard").isNotNull()).select(*b, "batch_idx", "guard")
+        if guards.isEmpty():
+            return SampleHistory(materialize(kept), sizes, m)
+        dated = _with_exits(near.drop("guard", "batch_id"), guards, m, b)
+        if dated is not None:
+            return SampleHistory(materialize(kept.unionByName(dated.select(*carried))), sizes, m)
         sigmas = 4 * sigmas + SLACK_SIGMAS  # hardly ever: widen the guard
 
 
