@@ -90,21 +90,7 @@ def presence_spans(changes: DataFrame) -> DataFrame:
 
 
 def hourly_graph(changes: DataFrame) -> DataFrame:
-    """Per hour with a valid change: ``hour`` (its start), and ``edges`` and ``triangles`` of the graph at its end.
-
-    No graph is counted twice: each edge and each triangle adds one where it
-    appears and takes one away where it goes, and these steps are summed up
-    over the hours.
-    """
-    edges = materialize(presence_spans(changes))
-
-    def steps(spans: DataFrame, name: str) -> DataFrame:
-        each = F.array(F.struct(F.col("start").alias("hour"), F.lit(1).alias("n")), F.struct(F.col("end").alias("hour"), F.lit(-1).alias("n")))
-        return spans.select(F.inline(each)).groupBy("hour").agg(F.sum("n").alias(name))
-
+    """Per hour with a valid change: ``hour`` (its start), and ``edges`` and ``triangles`` of the graph at its end."""
     hours = valid_changes(changes, keep=[F.floor(F.unix_seconds("changed_at") / HOUR).alias("hour")]).select("hour").distinct()
-    table = hours.join(steps(edges.select(F.inline("spans")), "edges"), "hour", "left")
-    table = table.join(steps(G.triangle_spans(edges), "triangles"), "hour", "left")
-    so_far = Window.orderBy("hour")  # over a row per hour
-    counts = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(name) for name in ("edges", "triangles")]
-    return table.select(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour"), *counts)
+    found = G.running_counts(hours, "hour", materialize(presence_spans(changes)))
+    return found.withColumn("hour", F.timestamp_seconds(F.col("hour") * HOUR))

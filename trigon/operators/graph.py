@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Heads with a degree above this are split over several join tasks.
@@ -267,6 +267,26 @@ def triangle_spans(edges: DataFrame, heavy_degree: int = HEAVY_DEGREE, salts: in
     return p.select(F.explode("common").alias("x")).select(F.inline("x.a0"))
 
 
+def running_counts(points: DataFrame, at: str, edges: DataFrame) -> DataFrame:
+    """``edges`` and ``triangles`` that exist at each point of ``points``, given the ``spans`` of each edge between points.
+
+    Each edge and each triangle adds one where it appears and takes one away
+    where it goes; these steps are summed up over the points, a small table.
+    Nothing is counted once per point, so long spans cost no more than short ones.
+    """
+
+    def steps(spans: DataFrame, name: str) -> DataFrame:
+        each = F.array(F.struct(F.col("start").alias(at), F.lit(1).alias("n")), F.struct(F.col("end").alias(at), F.lit(-1).alias("n")))
+        return spans.select(F.inline(each)).groupBy(at).agg(F.sum("n").alias(name))
+
+    table = points.select(at, F.lit(True).alias("asked"))
+    for name, spans in (("edges", edges.select(F.inline("spans"))), ("triangles", triangle_spans(edges))):
+        table = table.join(steps(spans, name), at, "full")
+    so_far = Window.orderBy(at)
+    counts = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(name) for name in ("edges", "triangles")]
+    return table.select(at, "asked", *counts).where("asked").drop("asked")
+
+
 def local_triangle_counts(edges: DataFrame, vertices: DataFrame | None = None, by=None,
                           heavy_degree: int = HEAVY_DEGREE, salts: int = HEAVY_SALTS) -> DataFrame:
     """Triangles containing each vertex; vertices of ``vertices`` in none get 0.

@@ -1,15 +1,16 @@
 """Triangles within windows of batches or of event time.
 
-Each window is a separate graph: rows are keyed by their window (a row of a
-sliding window of w batches lands in w windows, a fixed factor), and the
-graph operators run with the window as their grouping key.
+Windows that don't overlap are separate graphs: rows are keyed by their window,
+and the graph operators run with it as their grouping key. Of overlapping
+windows, each edge keeps the ranges that hold it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigon.config import materialize
 from trigon.operators import graph as G
 
 
@@ -36,18 +37,24 @@ def tumbling_batch_windows(rows: DataFrame, size: int = 4) -> DataFrame:
 
 
 def sliding_batch_windows(rows: DataFrame, size: int = 4, slide: int = 1) -> DataFrame:
-    """Window s holds batches s .. s + size - 1 for every start s (a multiple of slide) reaching a row."""
-    first = F.floor((F.col("batch_id") - size + 1) / slide) * slide
-    first = F.when(first < F.col("batch_id") - size + 1, first + slide).otherwise(first)
-    keyed = rows.select(
-        F.explode(F.sequence(first.cast("bigint"), F.col("batch_id"), F.lit(slide).cast("bigint"))).alias(
-            "window_start"
-        ),
-        "src",
-        "dst",
-    )
-    return _per_window(keyed, ["window_start"]).select(
-        "window_start", (F.col("window_start") + size - 1).alias("window_end"), "edges", "triangles"
+    """Window s holds batches s .. s + size - 1 for every start s (a multiple of slide) reaching a row.
+
+    An edge is not copied into each of its windows: it keeps the ranges of
+    windows that hold it, so wide windows cost no more than narrow ones.
+    """
+    # Windows are numbered by start / slide; each batch lies in the windows from ``start`` to before ``end``.
+    held = [F.ceil((F.col("batch_id") - size + 1) / slide).alias("start"), (F.floor(F.col("batch_id") / slide) + 1).alias("end")]
+    batches = rows.select("batch_id").distinct().select(*held).where(F.col("start") < F.col("end"))
+    windows = batches.select(F.explode(F.sequence("start", F.col("end") - 1)).alias("window")).distinct()
+    ranges = G.undirected(rows, keep=["batch_id"]).distinct().select("src", "dst", *held).where(F.col("start") < F.col("end"))
+    in_order = Window.partitionBy("src", "dst").orderBy("start", "end")
+    apart = F.coalesce((F.col("start") > F.lag("end").over(in_order)).cast("int"), F.lit(0))
+    joined = ranges.withColumn("apart", apart).withColumn("part", F.sum("apart").over(in_order))
+    spans = joined.groupBy("src", "dst", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    edges = materialize(spans.groupBy("src", "dst").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    first = (F.col("window") * slide).cast("bigint")
+    return G.running_counts(windows, "window", edges).select(
+        first.alias("window_start"), (first + size - 1).alias("window_end"), "edges", "triangles"
     )
 
 
