@@ -46,6 +46,13 @@ def test_a_failing_host_takes_its_good_documents_along(spark):
     assert judge_documents(empty_documents(spark)).count() == keep_good_documents(empty_documents(spark)).count() == 0
 
 
+def test_one_fault_does_not_reject_a_host_with_one_document(spark):
+    good = " ".join(f"w{i}" for i in range(40))
+    faulty = good + "".join(f" ##{i}##" for i in range(40))
+    docs = documents(spark, [good] * 180 + [faulty] * 20).withColumn("source", F.concat(F.lit("host"), "doc_id"))
+    assert judge_documents(docs).filter("kept").count() == 200
+
+
 def without_shared_lines(rows):
     def key(line):
         return re.sub("[A-Z]+", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))

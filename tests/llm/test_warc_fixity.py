@@ -62,6 +62,24 @@ def test_damage_to_stored_bytes_costs_only_the_record_it_touches(spark, replica,
     assert sorted(r.page_id for r in found) == sorted(hits)
 
 
+def test_moved_records_are_reported(spark, replica, tmp_path):
+    name, content = next(iter(replica.items()))
+    ranges = list(stored_ranges(content))
+    pages = [page for _, _, page, _ in ranges]
+
+    def in_order(order):
+        return replica | {name: b"".join(content[ranges[i][0] : ranges[i][1]] for i in order)}
+
+    count = len(ranges)
+    swapped, turned = [0, 2, 1, *range(3, count)], list(range(count))[::-1]
+    whole = copy_of(replica, tmp_path / "whole")
+    # A record is reported if it comes after another one than before.
+    for label, order, expected in (("swapped", swapped, pages[1:4]), ("turned", turned, pages)):
+        rows = audit_replicas(spark, whole, copy_of(in_order(order), tmp_path / label)).collect()
+        assert sorted(r.page_id for r in rows) == sorted(expected)
+        assert all(r.moved and ranges[order[r.second_record]] == ranges[r.record] for r in rows)
+
+
 def test_long_records_are_read_back():
     packed = pack_record(b"x" * (1 << 24)) + pack_record(b"y")
     assert packed[-1] == 0

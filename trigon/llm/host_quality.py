@@ -82,19 +82,23 @@ def rejected_hosts(measured: DataFrame, host_col: str = "host", max_rate: float
 
     ``measured`` has a host and the ``MEASURES`` per document. For each rule,
     a beta distribution with the mean and variance of the hosts' rates is the
-    prior; a host's rate is the mean of its posterior. Where rates do not vary
-    between hosts, each host has the common rate. Documents without a host
+    prior; a host's rate is the mean of its posterior. The part of the variance
+    that chance alone gives to hosts with few documents is taken off first.
+    Where rates vary no more than that, each host has the common rate. Documents without a host
     belong to none, so they reject nothing and are never rejected here.
     """
     failed = [F.sum(F.expr(rule).cast("bigint")).alias(name) for name, rule in RULES.items()]
     hosts = measured.filter(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host"))
     hosts = stored(hosts.agg(F.count(F.lit(1)).alias("n"), *failed), "hosts")
-    spread = hosts.agg(*(f(F.col(r) / F.col("n")).alias(f"{k}_{r}") for r in RULES for k, f in (("mean", F.avg), ("var", F.var_pop))))
-    prior = spread.first()  # two numbers per rule
+    chance = F.avg(1 / F.col("n")).alias("chance")
+    spread = hosts.agg(chance, *(f(F.col(r) / F.col("n")).alias(f"{k}_{r}") for r in RULES for k, f in (("mean", F.avg), ("var", F.var_pop))))
+    prior = spread.first()  # two numbers per rule and one for all
     bad = F.lit(False)
     for rule in RULES:
-        mean, var = prior[f"mean_{rule}"] or 0.0, prior[f"var_{rule}"] or 0.0
-        if var > 0:
+        mean = prior[f"mean_{rule}"] or 0.0
+        # Rates of hosts that are all alike vary by mean * (1 - mean) / n.
+        var = (prior[f"var_{rule}"] or 0.0) - mean * (1 - mean) * (prior.chance or 0.0)
+        if var > 1e-12:
             weight = max(mean * (1 - mean) / var - 1, 0.0)
             rate = (F.col(rule) + mean * weight) / (F.col("n") + weight)
         else:

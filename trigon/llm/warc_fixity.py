@@ -3,10 +3,10 @@
 Each record is a gzip member of its own, so damage to the stored bytes costs
 the records it touches and no others. The stored bytes of every member of both
 replicas are hashed, and so are the bytes between them that can't be read. The
-hashes of a file are dealt out to leaves by page, whatever else the file holds;
+ranges of a file make leaves, four at a time in the order of their offsets;
 sixteen neighbouring leaves make a node, and so on up to one root. Two replicas
-are equal if their roots are. If not, only children of nodes that differ are
-compared, down to the leaves and the records in them.
+are equal, order included, if their roots are. If not, only children of nodes
+that differ are compared, down to the leaves and the records in them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from trigon.llm.texts import map_batches, map_texts, stored
 
 FANOUT = 16
 RECORDS_PER_FILE = 5_000
-LEAVES_PER_FILE = 4_096
+BYTES_PER_FILE = 256 << 20
+RANGES_PER_LEAF = 4
+LEAVES_PER_FILE = 4_096  # the last one takes what is left
 _MEMBER = b"\x1f\x8b\x08"  # how each gzip member begins
 _GZIP = 31  # zlib's number for its format
 _BLOCK = 1 << 14
@@ -69,15 +71,16 @@ def write_records(records: DataFrame, folder: str, files: int) -> None:
     ordered.select(value).write.option("lineSep", "\0").option("compression", "none").text(folder)
 
 
-def file_count(pages: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> int:
-    """How many files hold ``pages`` with about ``records_per_file`` records each."""
-    return -(-pages.count() // records_per_file) or 1
+def file_count(pages: DataFrame, records_per_file: int = RECORDS_PER_FILE, body_col: str = "html") -> int:
+    """How many files hold ``pages`` with about ``records_per_file`` records each, fewer where pages are long."""
+    size = pages.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(body_col)).alias("bytes")).first()
+    return max(-(-size.rows // records_per_file), -(-(size.bytes or 0) // BYTES_PER_FILE), 1)
 
 
 def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
                records_per_file: int = RECORDS_PER_FILE) -> None:
     """Writes ``pages`` as WARC files with one gzip member per record."""
-    write_records(warc_records(pages, id_col, url_col, body_col), folder, file_count(pages, records_per_file))
+    write_records(warc_records(pages, id_col, url_col, body_col), folder, file_count(pages, records_per_file, body_col))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,8 +147,11 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaf_hashes(index: DataFrame) -> DataFrame:
-    """``leaf`` and ``hash`` of the leaves that hold the ranges of ``index``, which has their ``leaf``."""
-    return index.groupBy("leaf").agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list("hash"))), 256).alias("hash"))
+    """``leaf`` and ``hash`` of the leaves that hold the ranges of ``index``: their lengths and hashes, in order."""
+    ranges = F.transform(
+        F.sort_array(F.collect_list(F.struct("record", "length", "hash"))), lambda r: F.concat_ws(":", r["length"].cast("string"), r["hash"])
+    )
+    return index.groupBy("leaf").agg(F.sha2(F.concat_ws(",", ranges), 256).alias("hash"))
 
 
 def merkle_tree(hashes: DataFrame, last: int, fanout: int = FANOUT) -> DataFrame:
@@ -192,13 +198,18 @@ def audit_replicas(spark: SparkSession, first: str, second: str, fanout: int = F
     ``length`` of the stored bytes at ``first`` and the same at ``second`` as
     ``second_record``, ``second_start`` and ``second_length``. They are null in
     the replica that lacks the record. Bytes that can't be read have a row
-    without a page for each replica, also if both have the same.
+    without a page for each replica, also if both have the same. Records with
+    the same bytes in both that follow another record than in the other replica
+    have a row with ``moved`` set.
     """
-    leaf = F.col("file").cast("bigint") * LEAVES_PER_FILE + F.crc32(F.coalesce("page_id", F.lit("")).cast("binary")) % LEAVES_PER_FILE
+    in_file = F.least(F.floor(F.col("record") / RANGES_PER_LEAF), F.lit(LEAVES_PER_FILE - 1))
+    leaf = F.col("file").cast("bigint") * LEAVES_PER_FILE + in_file
     indexes = [stored(index_records(spark, folder).withColumn("leaf", leaf), "warc-index") for folder in (first, second)]
     last = indexes[0].union(indexes[1]).agg(F.max("leaf")).first()[0] or 0
     found = differing_leaves(*(merkle_tree(leaf_hashes(index), last, fanout) for index in indexes), fanout)
-    found = found.withColumn("differs", F.lit(True))
+    # Neighbouring leaves make a stretch, beyond which both replicas go on alike.
+    in_order = Window.partitionBy(F.floor(F.col("leaf") / LEAVES_PER_FILE)).orderBy("leaf")
+    found = found.withColumns({"differs": F.lit(True), "stretch": F.col("leaf") - F.row_number().over(in_order)})
     suspects = [index.join(found, "leaf", "left").filter("differs or not readable") for index in indexes]
     same = ["file", "hash", "copy"]
     nth = F.row_number().over(Window.partitionBy("file", "page_id").orderBy("record")).alias("nth")
@@ -209,4 +220,14 @@ def audit_replicas(spark: SparkSession, first: str, second: str, fanout: int = F
     ]
     # Rows without a page find no partner.
     both = alone[0].join(alone[1], ["file", "page_id", "nth"], "full")
-    return both.select("page_id", "file", *place, *("second_" + c for c in place))
+    both = both.select("page_id", "file", *place, *("second_" + c for c in place), F.lit(False).alias("moved"))
+
+    intact = [s.filter("differs and readable").select(*same, "page_id", "stretch", *place) for s in suspects]
+    second = intact[1].select(*same, F.col("stretch").alias("second_stretch"), *(F.col(c).alias("second_" + c) for c in place))
+    shared = intact[0].join(second, same)
+    before = [
+        F.lag(F.struct("hash", "copy")).over(Window.partitionBy("file", prefix + "stretch").orderBy(prefix + "record"))
+        for prefix in ("", "second_")
+    ]
+    moved = shared.withColumns({"moved": ~before[0].eqNullSafe(before[1])}).filter("moved")
+    return both.union(moved.select(both.columns))
