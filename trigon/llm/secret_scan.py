@@ -1,13 +1,15 @@
 """Finds secrets in texts: by their form, and by the randomness of their characters.
 
 Keys and tokens drawn at random use the characters of their encoding evenly
-and in no order. Each long mixed string gets three tests for the encoding that
-it seems to have: a chi-squared test of even use, a test of runs above and
-below the middle of the alphabet, and a test of serial correlation. How well a
-string passes is compared with what ordinary text of the same length would
-show, which gives a probability that the string is no secret; short strings
-cannot reach a small one. The strings of a text that pass are chosen with a
-control of the false-discovery rate that weighs them by length.
+and in no order. Each long string gets three tests for the encoding that it
+seems to have: a chi-squared test of even use, a test of runs above and below
+the middle of the alphabet, and a test of serial correlation. A string that
+passes them is compared with names and addresses that people write, which use
+some letters more than others and seldom change between letters, digits and
+signs within a word. This gives the probability that a written string looks as
+random; short strings cannot reach a small one. Strings are then chosen over
+the whole corpus, so that few of those chosen are written ones: every string
+counts as a test, and longer ones weigh more.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ import re
 import string
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trigon.llm.texts import SPANS, Span, map_texts
+from trigon.llm.texts import Span, map_texts, stored
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -40,10 +43,17 @@ ALPHABETS = {
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 _RANKS = {name: {c: i for i, c in enumerate(sorted(letters))} for name, letters in ALPHABETS.items()}
-TEXT_SQUARES = 0.065  # sum of the squared letter frequencies of ordinary text
-LEAST_EXCESS = 0.6  # what small alphabets show of it
+# Written strings: squared frequencies of letters and of digits, summed; the share of letters that are a to f;
+# and how often a character ends a word, where a capital may start one.
+LETTER_SQUARES = 0.065
+DIGIT_SQUARES = 0.12
+HEX_LETTERS = 0.32
+WORD_ENDS = 0.25
 FALSE_DISCOVERIES = 0.01
 USUAL_LENGTH = 32
+LEVELS = 8  # probabilities are rounded up to powers of the eighth root of two
+TOP_LEVEL = 60 * LEVELS
+_TO_CLASSES = str.maketrans(dict.fromkeys(string.ascii_lowercase, "a") | dict.fromkeys(string.ascii_uppercase, "A") | dict.fromkeys(string.digits, "0"))
 
 
 def _upper(z: float) -> float:
@@ -51,8 +61,25 @@ def _upper(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
+def _looks_written(token: str, size: int, chi: float) -> float:
+    """The probability that a written string is as even and as broken up as ``token``."""
+    n = len(token)
+    classes = token.translate(_TO_CLASSES)
+    lower, upper, digits = (classes.count(c) for c in "aA0")
+    if size == 16:
+        even = HEX_LETTERS ** (lower + upper)  # no other letter occurs
+    else:
+        squares = (LETTER_SQUARES * (lower**2 + upper**2) + DIGIT_SQUARES * digits**2) / n**2
+        usual = max(size + (n - 1) * size * squares - n, size - 1)
+        even = _upper((usual - chi) / math.sqrt(2 * (2 * usual - size + 1)))
+    ends = sum(a != b and a + b != "Aa" for a, b in zip(classes, classes[1:]))
+    broken = _upper((ends - 0.5 - WORD_ENDS * (n - 1)) / math.sqrt(WORD_ENDS * (1 - WORD_ENDS) * (n - 1)))
+    both = max(even * broken, 1e-300)
+    return both * (1 - math.log(both))  # Fisher's combination of two tests
+
+
 def text_probability(token: str) -> float:
-    """How likely ordinary text is to look as random as ``token`` does; 1 where a test finds order."""
+    """How likely a written string is to look as random as ``token`` does; 1 where a test finds order."""
     ranks = next((r for r in _RANKS.values() if all(c in r for c in token)), None)
     if ranks is None or token.isdigit() or token.isalpha():
         return 1.0
@@ -77,48 +104,74 @@ def text_probability(token: str) -> float:
     in_order = 2 * _upper(abs(serial + 1 / n) * math.sqrt(n))
     if min(even, in_runs, in_order) < 0.001:
         return 1.0
-    # For text, chi-squared is shifted by its uneven frequencies, the more the longer it is.
-    shift = max(LEAST_EXCESS, TEXT_SQUARES * size - 1) * n
-    return _upper((size - 1 + shift - chi) / math.sqrt(2 * (size - 1 + 2 * shift)))
+    return _looks_written(token, size, chi)
+
 
+def _weight(length):
+    """How much a string of this length weighs (a number or a column): longer ones are more often secrets."""
+    share = length / USUAL_LENGTH
+    return F.least(share, F.lit(2.0)) if isinstance(length, Column) else min(share, 2.0)
 
-def random_strings(text: str) -> list[Span]:
-    """Strings of a text that are random rather than written, at a false-discovery rate of 1 % in the text."""
-    tested = []
+
+def tested_strings(text: str) -> list[tuple[Span, int]]:
+    """Every string of a text that could be random, with its level: the higher, the less it looks written."""
+    found = []
     for match in CANDIDATE.finditer(text):
-        chance = text_probability(match[0])
-        if chance < 1:
-            # Weights with longer strings above 1: they are more often secrets.
-            tested.append((chance / min(2.0, len(match[0]) / USUAL_LENGTH), match.span()))
-    tested.sort()
-    passed = max((i for i, (p, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERIES * i / len(tested)), default=0)
-    return [Span("random", *span) for _, span in tested[:passed]]
-
-
-def find_secrets(text: str | None) -> list[Span]:
-    """All spans of a text, by start and then kind as in ``KINDS``."""
-    text = text or ""
+        chance = text_probability(match[0]) / _weight(len(match[0]))
+        level = math.floor(-LEVELS * math.log2(chance))
+        found.append((Span("random", *match.span()), min(max(level, 0), TOP_LEVEL)))
+    return found
+
+
+def secrets_by_form(text: str) -> list[Span]:
+    """Values given to passwords and the like, access keys and long hexadecimal strings."""
     spans = []
     lowered = text.lower()
     if any(cue in lowered for cue in CUES):
         spans += [Span("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         spans += [Span("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
-    spans += [Span("hex", *m.span()) for m in HEX.finditer(text)]
-    spans += random_strings(text)
-    return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
+    return spans + [Span("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``spans`` (kind, start, end) per row of ``docs``.
+def least_level(levels: list[tuple[int, int, float]], rate: float) -> int:
+    """The level from which on strings are taken for random, so that a share of ``rate`` of them is written.
+
+    ``levels`` holds level, number of strings and their summed weight. This is
+    the procedure of Benjamini and Hochberg with weights that average one.
+    """
+    tests = sum(n for _, n, _ in levels)
+    mean_weight = sum(w for _, _, w in levels) / max(tests, 1)
+    least, so_far = TOP_LEVEL + 1, 0
+    for level, n, _ in sorted(levels, reverse=True):
+        so_far += n
+        if 2 ** (-level / LEVELS) * mean_weight <= rate * so_far / tests:
+            least = level
+    return least
+
+
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = FALSE_DISCOVERIES) -> DataFrame:
+    """``id_col`` and ``spans`` (kind, start, end) per row of ``docs``, by start and then kind as in ``KINDS``.
 
     ``assign`` is a value given to a password, secret, token or key,
     ``access`` an access key, ``hex`` a long lower-case hexadecimal string and
-    ``random`` a string that passes the tests of randomness. Null texts have
-    no spans. Spans of different kinds may overlap.
+    ``random`` a string that passes the tests of randomness; of all these in
+    ``docs``, a share of ``rate`` or less should be written by people. Null
+    texts have no spans, an empty table gives an empty one, and repeated rows
+    each get theirs. Spans of different kinds may overlap. The strings tested
+    are stored once; only their number per level reaches the driver.
     """
-    return map_texts(docs, [id_col], text_col, f"spans {SPANS}", lambda texts: [[_rows(find_secrets(t)) for t in texts]])
-
 
-def _rows(spans: list[Span]) -> list[dict]:
-    return [s._asdict() for s in spans]
+    def scan(text: str | None) -> list[dict]:
+        found = [(s, None) for s in secrets_by_form(text or "")] + tested_strings(text or "")
+        found.sort(key=lambda f: (f[0].start, KINDS.index(f[0].kind)))
+        return [s._asdict() | {"level": level} for s, level in found]
+
+    spans = "spans array<struct<kind: string, start: int, end: int, level: int>>"
+    found = stored(map_texts(docs, [id_col], text_col, spans, lambda texts: [list(map(scan, texts))]), "secrets")
+    tested = found.select(F.inline("spans")).filter("level is not null")
+    weight = F.sum(_weight(F.col("end") - F.col("start")))
+    levels = tested.groupBy("level").agg(F.count("*"), weight).collect()  # TOP_LEVEL + 1 rows at most
+    least = least_level([tuple(r) for r in levels], rate)
+    taken = F.filter("spans", lambda s: s["level"].isNull() | (s["level"] >= least))
+    return found.select(id_col, F.transform(taken, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("spans"))
