@@ -1,16 +1,17 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-Two gated recurrent layers read each word of a text from the left and from the
-right; together they label every byte with a probability per language. The
-label of a document is the mean over all its bytes. Words are read on their
-own, so a word that occurs again costs a look-up. The network is trained with
-numpy, by backpropagation through time, on words of a bounded sample.
+Two gated recurrent layers read the running text from the left and from the
+right; together they label every byte, blanks, digits and signs included, with
+a probability per language. The label of a document is the mean over all its
+bytes. Texts are cut into stretches that are read side by side; each begins
+and ends within its neighbours, so that a layer knows what comes before the
+first byte that it labels. The network is trained with numpy, by
+backpropagation through time, on stretches of a bounded sample.
 """
 
 from __future__ import annotations
 
 import re
-import string
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,35 +21,58 @@ from trigon.llm.texts import map_texts
 
 UNKNOWN = "und"
 UNITS = 16
-LONGEST = 12  # bytes read at once; longer words are read in parts
+LENGTH = 256  # bytes that a stretch labels
+CONTEXT = 16  # bytes that it reads before and after them
+AT_ONCE = 1024  # stretches
+TRAINED_LENGTH = 48
 SAMPLE_DOCS = 150  # per language
-SAMPLE_WORDS = 40_000  # per language
+SAMPLE_CHARS = 4000  # of each, from any place in the text
 STEPS = 500
-BATCH = 384
-REMEMBERED = 400_000  # words
-_LETTERS = string.ascii_lowercase.encode()
-_TO_WORDS = bytes(b if b >= 128 or b in _LETTERS else 32 for b in range(256))
+BATCH = 96
+LETTER = re.compile(r"[^\W\d_]")
+BLANK = 32
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Lower-cased words: runs of letters, and of characters beyond ASCII."""
-    return (text or "").lower().encode().translate(_TO_WORDS).split()
+def _squash(x: np.ndarray) -> np.ndarray:
+    """Softsign: bounded like the hyperbolic tangent, at a fraction of its cost."""
+    return x / (1 + np.abs(x))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _gate(x: np.ndarray) -> np.ndarray:
+    return 0.5 * _squash(x) + 0.5
 
 
-def _padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes per step and word, borders included, and where they are real."""
-    lengths = np.array([len(w) + 2 for w in words])
-    steps = lengths.max()
-    data = np.frombuffer(b"".join((b" " + w + b" ").ljust(steps) for w in words), np.uint8).reshape(len(words), steps)
-    return data.T, (np.arange(steps)[:, None] < lengths)
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 - np.abs(2 * gate - 1)) ** 2
+
+
+class Stretches:
+    """Texts cut into overlapping stretches of bytes; ``owner`` is the number of each one's text."""
+
+    def __init__(self, texts: list[str | None], length: int = LENGTH, context: int = CONTEXT):
+        coded = [(t or "").lower().encode() for t in texts]
+        self.bytes = np.frombuffer(b"".join(coded), np.uint8)
+        self.context = context
+        sizes = np.array([len(c) for c in coded], np.int64)
+        pieces = -(-sizes // length)
+        self.owner = np.repeat(np.arange(len(texts)), pieces)
+        self.text_end = np.cumsum(sizes)[self.owner]
+        self.text_start = self.text_end - sizes[self.owner]
+        number = np.arange(len(self.owner)) - (np.cumsum(pieces) - pieces)[self.owner]
+        self.start = self.text_start + number * length
+        self.end = np.minimum(self.start + length, self.text_end)
+
+    def side_by_side(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes per step and stretch, blanks beyond the text, and which of them the stretch labels."""
+        start, end = self.start[chosen], self.end[chosen]
+        steps = (end - start).max() + 2 * self.context
+        at = start - self.context + np.arange(steps)[:, None]
+        inside = (at >= self.text_start[chosen]) & (at < self.text_end[chosen])
+        return np.where(inside, self.bytes.take(at, mode="clip"), BLANK), (at >= start) & (at < end)
 
 
 class ByteTagger:
-    """Labels each byte of words with one of ``languages``."""
+    """Labels each byte of running text with one of ``languages``."""
 
     def __init__(self, languages: list[str], units: int = UNITS, seed: int = 7):
         self.languages = languages
@@ -58,84 +82,82 @@ class ByteTagger:
         def weights(*shape: int) -> np.ndarray:
             return random.uniform(-scale, scale, shape).astype(np.float32)
 
-        # Gates in the order update, reset, candidate; the input weights hold a row per byte value.
-        self.weights = {f"{side}{name}": weights(*shape) for side in "fb" for name, shape in
-                        {"x": (256, 3 * units), "h": (units, 3 * units)}.items()}
+        # For the update gate, the reset gate and the candidate; the input weights hold a row per byte value.
+        self.weights = {f"{side}{name}": weights(3, rows, units) for side in "fb" for name, rows in {"x": 256, "h": units}.items()}
         self.weights |= {"out": weights(2 * units, len(languages)), "bias": np.zeros(len(languages), np.float32)}
         self.units = units
 
-    def _read(self, side: str, data: np.ndarray, real: np.ndarray, keep: list | None) -> np.ndarray:
+    def _read(self, side: str, data: np.ndarray, keep: list | None = None) -> np.ndarray:
         """The states of one layer; ``keep`` collects what training needs."""
-        inputs, recurrent, n = self.weights[f"{side}x"], self.weights[f"{side}h"], self.units
-        state = np.zeros((data.shape[1], n), np.float32)
-        states = np.empty((*data.shape, n), np.float32)
+        x_update, x_reset, x_new = self.weights[f"{side}x"]
+        h_update, h_reset, h_new = self.weights[f"{side}h"]
+        state = np.zeros((data.shape[1], self.units), x_new.dtype)
+        states = np.empty((*data.shape, self.units), x_new.dtype)
         for t in range(len(data)) if side == "f" else range(len(data) - 1, -1, -1):
-            x, h = inputs[data[t]], state @ recurrent
-            gates = _sigmoid(x[:, : 2 * n] + h[:, : 2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            candidate = np.tanh(x[:, 2 * n :] + reset * h[:, 2 * n :])
-            new = candidate + update * (state - candidate)
-            new = np.where(real[t][:, None], new, state)
+            update = _gate(x_update.take(data[t], axis=0) + state @ h_update)
+            reset = _gate(x_reset.take(data[t], axis=0) + state @ h_reset)
+            hidden = state @ h_new
+            candidate = _squash(x_new.take(data[t], axis=0) + reset * hidden)
             if keep is not None:
-                keep.append((t, state, update, reset, candidate, h[:, 2 * n :]))
-            states[t] = state = new
+                keep.append((t, state, update, reset, candidate, hidden))
+            states[t] = state = candidate + update * (state - candidate)
         return states
 
-    def _label(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.weights["out"] + self.weights["bias"]
-        scores = np.exp(scores - scores.max(-1, keepdims=True))
-        return scores / scores.sum(-1, keepdims=True)
-
-    def word_sums(self, words: list[bytes]) -> np.ndarray:
-        """Per word the summed probabilities of its bytes, a column per language."""
-        sums = np.zeros((len(words), len(self.languages)), np.float32)
-        parts = [(i, w[a : a + LONGEST]) for i, w in enumerate(words) for a in range(0, len(w), LONGEST)]
-        parts.sort(key=lambda p: len(p[1]))
-        for at in range(0, len(parts), 2048):
-            own = parts[at : at + 2048]
-            data, real = _padded([w for _, w in own])
-            states = np.concatenate([self._read(side, data, real, None) for side in "fb"], axis=2)
-            np.add.at(sums, [i for i, _ in own], (self._label(states) * real[..., None]).sum(0))
+    def label(self, data: np.ndarray, keep: dict[str, list] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The states of both layers, a row per step and stretch, and for each language its probability there."""
+        states = np.concatenate([self._read(side, data, keep and keep[side]) for side in "fb"], axis=2).reshape(-1, 2 * self.units)
+        scores = self.weights["out"].T @ states.T + self.weights["bias"][:, None]
+        scores = np.exp(scores - scores.max(0))
+        return states, (scores / scores.sum(0)).reshape(-1, *data.shape)
+
+    def text_sums(self, texts: list[str | None]) -> np.ndarray:
+        """Per text the summed probabilities of all its bytes, a column per language."""
+        sums = np.zeros((len(texts), len(self.languages)))
+        cut = Stretches(texts)
+        by_length = np.argsort(cut.end - cut.start, kind="stable")
+        for at in range(0, len(by_length), AT_ONCE):
+            chosen = by_length[at : at + AT_ONCE]
+            data, own = cut.side_by_side(chosen)
+            np.add.at(sums, cut.owner[chosen], (self.label(data)[1] * own).sum(1).T)
         return sums
 
-    def gradients(self, words: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy over all bytes, by backpropagation through time."""
-        data, real = _padded(words)
+    def gradients(self, data: np.ndarray, own: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean cross-entropy over the bytes ``own``, by backpropagation through time."""
         kept: dict[str, list] = {"f": [], "b": []}
-        states = np.concatenate([self._read(side, data, real, kept[side]) for side in "fb"], axis=2)
-        error = self._label(states)
-        error[:, np.arange(len(words)), labels] -= 1
-        error *= (real[..., None] / real.sum()).astype(error.dtype)
+        states, error = self.label(data, kept)
+        error[labels, :, np.arange(len(labels))] -= 1
+        error *= (own / own.sum()).astype(error.dtype)
         n = self.units
-        flat = error.reshape(-1, error.shape[-1])
-        found = {"out": states.reshape(-1, 2 * n).T @ flat, "bias": flat.sum(0)}
-        to_states = error @ self.weights["out"].T
+        flat = error.reshape(len(error), -1).T
+        found = {"out": states.T @ flat, "bias": flat.sum(0)}
+        to_states = (flat @ self.weights["out"].T).reshape(*data.shape, 2 * n)
         for k, side in enumerate("fb"):
             recurrent = self.weights[f"{side}h"]
             inputs, to_recurrent = np.zeros_like(self.weights[f"{side}x"]), np.zeros_like(recurrent)
-            back = np.zeros((len(words), n), recurrent.dtype)
-            for t, state, update, reset, candidate, h in reversed(kept[side]):
+            back = np.zeros((len(labels), n), recurrent.dtype)
+            for t, state, update, reset, candidate, hidden in reversed(kept[side]):
                 total = back + to_states[t][:, k * n : (k + 1) * n]
-                own = total * real[t][:, None]
-                to_candidate = own * (1 - update) * (1 - candidate**2)
-                to_update = own * (state - candidate) * update * (1 - update)
-                to_reset = to_candidate * h * reset * (1 - reset)
-                at_input = np.concatenate([to_update, to_reset, to_candidate], axis=1)
-                at_hidden = np.concatenate([to_update, to_reset, to_candidate * reset], axis=1)
-                inputs += (data[t] == np.arange(256)[:, None]).astype(inputs.dtype) @ at_input
+                to_candidate = total * (1 - update) * (1 - np.abs(candidate)) ** 2
+                to_update = total * (state - candidate) * _gate_slope(update)
+                to_reset = to_candidate * hidden * _gate_slope(reset)
+                inputs += (data[t] == np.arange(256)[:, None]).astype(inputs.dtype) @ np.stack([to_update, to_reset, to_candidate])
+                at_hidden = np.stack([to_update, to_reset, to_candidate * reset])
                 to_recurrent += state.T @ at_hidden
-                back = own * update + at_hidden @ recurrent.T + total * ~real[t][:, None]
+                back = total * update + (at_hidden @ recurrent.transpose(0, 2, 1)).sum(0)
             found |= {f"{side}x": inputs, f"{side}h": to_recurrent}
         return found
 
-    def train(self, words: list[bytes], labels: np.ndarray, steps: int = STEPS, rate: float = 0.01, seed: int = 7) -> None:
-        """Adam over random batches, with a falling rate."""
+    def train(self, texts: list[str], labels: list[int], steps: int = STEPS, rate: float = 0.01, seed: int = 7) -> None:
+        """Adam over random stretches, with a falling rate; languages weigh the same, however much text each has."""
         random = np.random.default_rng(seed)
+        cut = Stretches(texts, TRAINED_LENGTH)
+        language = np.array(labels)[cut.owner]
+        own = [np.flatnonzero(language == i) for i in np.unique(language)]
         first = {k: np.zeros_like(w) for k, w in self.weights.items()}
         second = {k: np.zeros_like(w) for k, w in self.weights.items()}
         for step in range(1, steps + 1):
-            chosen = random.integers(0, len(words), BATCH)
-            found = self.gradients([words[i] for i in chosen], labels[chosen])
+            chosen = np.array([random.choice(own[i % len(own)]) for i in range(BATCH)])
+            found = self.gradients(*cut.side_by_side(chosen), language[chosen])
             for k, g in found.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
@@ -147,81 +169,43 @@ def train_tagger(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                  sample_docs: int = SAMPLE_DOCS, steps: int = STEPS) -> ByteTagger | None:
     """A tagger for the languages of the labelled rows of ``docs``; None without any.
 
-    At most ``sample_docs`` documents per language are used, chosen by a hash
-    of ``order_col``, and ``SAMPLE_WORDS`` of their words.
+    About ``sample_docs`` documents per language are used, chosen by a hash of
+    ``order_col``, and of a longer one ``SAMPLE_CHARS`` characters from a place
+    that the hash chooses too. Null and empty texts teach nothing.
     """
     labelled = docs.filter(F.col(lang_col).isNotNull())
     shares = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}  # one row per language
     if not shares:
         return None
-    order = F.pmod(F.xxhash64(order_col), F.lit(1_000_000))
+    drawn = F.xxhash64(order_col)
+    order = F.pmod(drawn, F.lit(1_000_000))
     wanted = F.lit(False)
     for lang, n in shares.items():
         wanted |= (F.col(lang_col) == lang) & (order < min(1_000_000, -(-1_000_000 * sample_docs // n)))
     languages = sorted(shares)
-    words: dict[str, list[bytes]] = {lang: [] for lang in languages}
-    rows = labelled.filter(wanted).select(lang_col, text_col, order.alias("order")).limit(2 * sample_docs * len(languages))
-    for lang, text, _ in sorted(rows.collect(), key=lambda r: (r[2], r[1])):
-        if len(words[lang]) < SAMPLE_WORDS:
-            words[lang] += [w[:LONGEST] for w in split_words(text)][: SAMPLE_WORDS - len(words[lang])]
-    pairs = [(w, i) for i, lang in enumerate(languages) for w in words[lang]]
+    places = F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1
+    part = F.substring(F.col(text_col), (F.pmod(F.shiftright(drawn, 20), places) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    rows = labelled.filter(wanted).select(lang_col, part, order).limit(2 * sample_docs * len(languages)).collect()
+    rows = sorted((r for r in rows if r[1]), key=lambda r: (r[2], r[1]))
     tagger = ByteTagger(languages)
-    if pairs and len(languages) > 1:
-        # Languages weigh the same, however much text each has.
-        most = max(map(len, words.values()))
-        pairs = [(own[k % len(own)], i) for i, lang in enumerate(languages) if (own := words[lang]) for k in range(most)]
-        tagger.train([w for w, _ in pairs], np.array([i for _, i in pairs]), steps)
+    if rows and len(languages) > 1:
+        tagger.train([r[1] for r in rows], [languages.index(r[0]) for r in rows], steps)
     return tagger
 
 
-class _Predictor:
-    """Labels texts, remembering the words it has read."""
-
-    def __init__(self, tagger: ByteTagger):
-        self.tagger = tagger
-        self.known: dict[bytes, int] = {}
-        self.sums = np.zeros((0, len(tagger.languages)), np.float32)
-
-    def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.sums, new = {}, self.sums[:0], list(words)
-        sums = self.tagger.word_sums(new) if new else self.sums[:0]
-        sums[[not re.search(r"[^\W\d_]", w.decode(errors="replace")) for w in new]] = 0  # no letters, no language
-        size = len(self.known)
-        self.known.update(zip(new, range(size, size + len(new))))
-        if size + len(new) > len(self.sums):
-            grown = np.zeros((max(2 * len(self.sums), size + len(new)), self.sums.shape[1]), np.float32)
-            grown[:size] = self.sums[:size]
-            self.sums = grown
-        self.sums[size : size + len(new)] = sums
-
-    def predict(self, texts: list) -> tuple[list[str], list[float]]:
-        split = [split_words(t) for t in texts]
-        self._learn(set().union(*split))
-        langs, scores = [], []
-        for words in split:
-            sums = self.sums[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0, dtype=np.float64)
-            total = sums.sum()
-            best = int(sums.argmax())
-            langs.append(self.tagger.languages[best] if total else UNKNOWN)
-            scores.append(float(sums[best] / total) if total else 0.0)
-        return langs, scores
-
-
 def identify_languages(docs: DataFrame, tagger: ByteTagger | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (the mean probability of that language over the text's bytes).
 
     Texts that are null or have no letter get ``und`` with score 0, as do all
     texts without a tagger. Each row is labelled whole and on its own.
     """
-    own: list[_Predictor] = []  # one per task
 
     def predict(texts: list) -> tuple[list, list]:
-        if tagger is None:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        if not own:
-            own.append(_Predictor(tagger))
-        return own[0].predict(texts)
+        langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        known = [i for i, t in enumerate(texts) if tagger and t and LETTER.search(t)]
+        for i, sums in zip(known, tagger.text_sums([texts[i] for i in known]) if known else []):
+            best = int(sums.argmax())
+            langs[i], scores[i] = tagger.languages[best], min(float(sums[best] / sums.sum()), 1.0)
+        return langs, scores
 
     return map_texts(docs, [id_col], text_col, "lang_pred string, score double", predict)
