@@ -23,6 +23,7 @@ from trigon.operators.estimate import (
     report_from_history,
     sample_triangle_delta as _sample_triangle_delta,
 )
+from trigon.operators.suggestions import suggest_links as _suggest_links
 from trigon.operators.truss import truss_numbers
 from trigon.sources.tables import edge_events
 
@@ -88,6 +89,11 @@ def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return truss_numbers(_edges(spark, data_dir))
 
 
+def suggest_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex the ten vertices that share the most neighbours with it and are not joined to it yet."""
+    return _suggest_links(_edges(spark, data_dir))
+
+
 def hub_triangle_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hub (degree squared at least twice the number of edges) its degree and its share of all triangles."""
     edges = materialize(_edges(spark, data_dir))
