@@ -249,6 +249,13 @@ def triangle_counts_by_max(edges: DataFrame, attr, by=None, heavy_degree: int =
     )
 
 
+def sorted_batches_of_triangles(edges: DataFrame, heavy_degree: int = HEAVY_DEGREE, salts: int = HEAVY_SALTS) -> DataFrame:
+    """Numbers of triangles by the ``middle`` and ``last`` of their edges' ``batch_id``, without listing them."""
+    p = _with_common_attrs(_pivots(edges, None, "batch_id", heavy_degree, salts), 1, lambda *b: F.array_sort(F.array(*b)))
+    found = p.select(F.explode("common.a0").alias("b"))
+    return found.groupBy(F.col("b")[1].alias("middle"), F.col("b")[2].alias("last")).agg(F.count(F.lit(1)).alias("triangles"))
+
+
 def common_spans(*spans: Column) -> Column:
     """Where several lists of disjoint spans (start, end exclusive) overlap."""
 

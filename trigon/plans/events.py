@@ -23,6 +23,7 @@ from trigon.operators.estimate import (
     report_from_history,
     sample_triangle_delta as _sample_triangle_delta,
 )
+from trigon.operators.neighbourhoods import closure_rates, neighbourhood_density
 from trigon.operators.suggestions import suggest_links as _suggest_links
 from trigon.operators.truss import truss_numbers
 from trigon.sources.tables import edge_events
@@ -94,6 +95,16 @@ def suggest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suggest_links(_edges(spark, data_dir))
 
 
+def unusual_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex how dense its neighbourhood is against what is usual for its degree, to find link farms and spammers."""
+    return neighbourhood_density(_edges(spark, data_dir))
+
+
+def triadic_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By age in batches, how many of the vertex pairs with a common neighbour become joined themselves."""
+    return closure_rates(_batched_edges(spark, data_dir))
+
+
 def hub_triangle_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hub (degree squared at least twice the number of edges) its degree and its share of all triangles."""
     edges = materialize(_edges(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.operators import graph as G
+from trigon.operators.accuracy import plan_capacity
 from trigon.operators.estimate import estimate_history, estimate_settings, for_each
 from trigon.operators.settings import invalid_settings, resolved_settings
 from trigon.sources.tables import edge_events, sample_settings
@@ -56,6 +57,12 @@ def seed_mean_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_sample_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capacity how far its triangle estimate typically misses the exact count, to choose one before a stream runs."""
+    edges = G.canonical_edges(edge_events(spark, data_dir).select("src", "dst"))
+    return plan_capacity(edges, sample_settings(spark, data_dir))
+
+
 def estimate_history_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usable priority setting and batch with new edges, the running report."""
     edges = G.first_batch_edges(edge_events(spark, data_dir).select("src", "dst", "batch_id"))
