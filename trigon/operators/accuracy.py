@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigon.functions.estimators import scale_factor
-from trigon.operators.graph import combine_rows, list_triangles
+from trigon.operators.graph import combine_rows, edge_support
 
 
 def triangle_overlap(edges: DataFrame) -> DataFrame:
     """One row: ``edges``, ``triangles``, and ``overlaps``, the pairs of triangles that share an edge."""
-    sides = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ("ab", "ac", "bc")]
-    support = list_triangles(edges).select(F.inline(F.array(*sides))).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    counts = support.agg((F.sum("n") / 3).alias("triangles"), (F.sum(F.col("n") * (F.col("n") - 1)) / 2).alias("overlaps"))
+    n = F.col("triangles")
+    counts = edge_support(edges).agg((F.sum(n) / 3).alias("triangles"), (F.sum(n * (n - 1)) / 2).alias("overlaps"))
     return combine_rows(edges.agg(F.count(F.lit(1)).alias("edges")), counts)
 
 

@@ -223,6 +223,12 @@ def list_triangles(edges: DataFrame, by=None, heavy_degree: int = HEAVY_DEGREE,
     return t.select(*b, F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"))
 
 
+def edge_support(edges: DataFrame) -> DataFrame:
+    """``triangles`` of each edge that is in any."""
+    sides = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ("ab", "ac", "bc")]
+    return list_triangles(edges).select(F.inline(F.array(*sides))).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("triangles"))
+
+
 def triangles_with_max(edges: DataFrame, attr, by=None, heavy_degree: int = HEAVY_DEGREE,
                        salts: int = HEAVY_SALTS) -> DataFrame:
     """Each triangle once as ``a < b < c`` with, per attribute, the largest value of its three edges."""

@@ -13,6 +13,7 @@ from trigon.config import materialize, new_work_dir, written
 from trigon.functions.estimators import scale_factor
 from trigon.operators import graph as G
 from trigon.operators import sampling as S
+from trigon.operators.communities import communities
 from trigon.operators.estimate import (
     REPORT_COLUMNS,
     estimate_history as _estimate_history,
@@ -100,6 +101,11 @@ def unusual_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood_density(_edges(spark, data_dir))
 
 
+def structural_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex its community of accounts that share neighbours, and whether it is at its core, bridges some or stands apart."""
+    return communities(_edges(spark, data_dir))
+
+
 def triadic_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """By age in batches, how many of the vertex pairs with a common neighbour become joined themselves."""
     return closure_rates(_batched_edges(spark, data_dir))
