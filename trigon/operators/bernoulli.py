@@ -7,24 +7,30 @@ probability ``M / t`` and exactly ``k`` uniformly chosen sample edges are
 evicted for the ``k`` admitted ones. Randomness comes from seeded hashes of
 the edge (and of the batch for evictions), so reruns agree.
 
-Eviction depends on the sample left by the previous batch, so batches that
-arrive after the sample is full are applied one after another; each step
-touches at most M sample rows plus the batch's own edges.
+Eviction depends on the sample left by the previous batch. A stream applies
+one batch after another; each step touches at most M sample rows plus the
+batch's own edges. A history finds the evictions of all batches together.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigon.config import materialize, new_work_dir
-from trigon.functions.estimators import scale_factor, scaled_estimate
+from trigon.config import materialize
 from trigon.functions.hashing import priority_hash, unit_hash
-from trigon.operators.graph import triangle_count, triangle_counts_by_max
-from trigon.operators.sampling import check_capacity, prefix_sizes
+from trigon.operators.estimate import report_from_history
+from trigon.operators.sampling import (
+    SLACK_SIGMAS,
+    SampleHistory,
+    check_capacity,
+    evicted_edges,
+    fill_sample,
+    prefix_sizes,
+    sample_guard,
+)
 
 SAMPLE_SCHEMA = "src bigint, dst bigint"
 
@@ -92,61 +98,76 @@ class BernoulliRun:
     evicted: DataFrame
 
 
+def _eviction_chances(entered: DataFrame, admitted: DataFrame, sizes: DataFrame, m: int, seed, sigmas: float) -> DataFrame:
+    """``entered`` with ``chances``: the later batches, in order, whose eviction hash of the edge is low enough to matter.
+
+    A batch evicts the ``k`` lowest of M uniform hashes, so only hashes below
+    about ``k / M`` are kept.
+    """
+    turns = admitted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("k")).join(sizes, "batch_id").select(
+        F.col("batch_id").alias("turn_id"), F.col("batch_idx").alias("turn"), "k", sample_guard(F.lit(m), F.col("k"), sigmas).alias("guard")
+    )
+    h = priority_hash(seed, F.lit("evict"), F.col("turn_id"), F.col("src"), F.col("dst"))
+    low = entered.join(F.broadcast(turns), F.col("turn") > F.col("entry_idx")).withColumn("h", h).where("h < guard")
+    chances = low.groupBy("src", "dst").agg(F.array_sort(F.collect_list(F.struct("turn", "h", "k"))).alias("chances"))
+    return entered.join(chances, ["src", "dst"], "left")
+
+
+def _with_evictions(entered: DataFrame, admitted: DataFrame, sizes: DataFrame, m: int, seed) -> DataFrame:
+    """Adds ``turn``, the index of the batch that evicts the edge (null if none does).
+
+    Each batch evicts up to a limit, its k-th lowest hash among the edges still
+    there, which depends on the limits before it. All limits are found
+    together: starting from none, they are taken anew from the edges that the
+    last limits leave, until they stay as they are. The first batch is right
+    at once and each later one as soon as those before it are; as a rule all
+    are after some ten rounds, however many batches there are.
+    """
+    wanted = {r["batch_idx"]: r["k"] for r in admitted.join(sizes, "batch_id").groupBy("batch_idx").agg(F.count(F.lit(1)).alias("k")).collect()}
+    in_order = Window.partitionBy("turn").orderBy("h", "src", "dst")
+    key = F.struct("h", "src", "dst")
+    sigmas = SLACK_SIGMAS
+    while True:
+        held = materialize(_eviction_chances(entered, admitted, sizes, m, seed, sigmas))
+        dated, last = held.withColumn("turn", F.lit(None).cast("int")), None
+        while True:
+            left = dated.select("src", "dst", F.col("turn").alias("out"), F.inline("chances")).where("out is null or turn <= out")
+            lowest = left.withColumn("rank", F.row_number().over(in_order)).where("rank <= k")
+            limits = materialize(lowest.groupBy("turn").agg(F.max(key).alias("limit"), F.count(F.lit(1)).alias("n")))
+            found = {r["turn"]: r for r in limits.collect()}
+            if found == last:
+                break
+            last = found
+            by_turn = limits.agg(F.map_from_entries(F.collect_list(F.struct("turn", "limit"))).alias("limits")).select("limits").scalar()
+            low = F.filter("chances", lambda c: F.struct(c["h"], F.col("src"), F.col("dst")) <= F.col("limits")[c["turn"]])
+            dated = held.withColumn("limits", by_turn).withColumn("turn", F.get(low, F.lit(0))["turn"]).drop("limits")
+        if {turn: r["n"] for turn, r in found.items()} == wanted:
+            return dated.drop("chances")
+        sigmas = 4 * sigmas + SLACK_SIGMAS  # hardly ever: widen the guard
+
+
 def bernoulli_history(edges: DataFrame, capacity: int, seed, rounding: str = "factor") -> BernoulliRun:
     """Runs the sampler over the batches of ``edges`` (distinct edges with their first batch_id).
 
-    While ``t <= M`` the sample is every edge so far, so those batches are
-    reported in one pass (each triangle counted at the batch of its last
-    edge). The batches from the one that crosses M on are written once as a
-    table partitioned by batch and applied in order; each step reads its own
-    partition. The sample is checkpointed after every step, so its lineage stays one
-    step long. Only the per-batch sizes, one small row per batch, are read
-    on the driver.
+    The result is that of :func:`bernoulli_step` applied batch by batch. Which
+    edges enter is known from the sizes of the batches alone; about
+    ``M * (1 + ln(t / M))`` do. When each of them leaves is found for all
+    batches together, and each triangle among them is listed once with the
+    span in which it is sampled.
     """
     m = check_capacity(capacity)
-    spark = edges.sparkSession
-    sizes = prefix_sizes(edges).orderBy("batch_id").select("batch_id", "batch_edges", "total_edges").collect()
-    fill = [r for r in sizes if r["total_edges"] <= m]
-    rest = [r for r in sizes if r["total_edges"] > m]
-    reports = []
-    if fill:
-        last_fill = fill[-1]["batch_id"]
-        closed = triangle_counts_by_max(edges.where(F.col("batch_id") <= last_fill), "batch_id").collect()
-        per_batch = {r["batch_id"]: r["triangles"] for r in closed}
-        tau = 0
-        for r in fill:
-            tau += per_batch.get(r["batch_id"], 0)
-            reports.append((r["batch_id"], r["batch_edges"], r["total_edges"], r["total_edges"], "fill", tau))
-        sample = materialize(edges.where(F.col("batch_id") <= last_fill).select("src", "dst"))
-    else:
-        sample = spark.createDataFrame([], SAMPLE_SCHEMA)
-    s = fill[-1]["total_edges"] if fill else 0
-    admitted_all, evicted_all = [], []
-    if rest:
-        folder = new_work_dir(spark, "batches")
-        later = edges.where(F.col("batch_id") >= rest[0]["batch_id"]).select("src", "dst", "batch_id")
-        later.write.partitionBy("batch_id").parquet(folder)
-        later = spark.read.schema("src bigint, dst bigint, batch_id bigint").parquet(folder)
-    for row in rest:
-        b, n, t = row["batch_id"], row["batch_edges"], row["total_edges"]
-        batch = later.where(F.col("batch_id") == b).select("src", "dst")
-        sample, admitted, evicted, ph = bernoulli_step(sample, batch, s, t - n, m, seed, b)
-        sample = materialize(sample)
-        s = min(t, m)
-        reports.append((b, n, t, s, ph, triangle_count(sample).first()["triangles"]))
-        if ph == "replace":
-            admitted_all.append(admitted.select(F.lit(b).cast("bigint").alias("batch_id"), "src", "dst"))
-            evicted_all.append(evicted.select(F.lit(b).cast("bigint").alias("batch_id"), "src", "dst"))
-    rep = spark.createDataFrame(
-        reports, "batch_id bigint, batch_edges bigint, total_edges bigint, sample_edges bigint, phase string, "
-                 "sample_triangles bigint"
-    )
-    xi = scale_factor("total_edges", F.lit(m))
-    rep = rep.select(
-        "batch_id", "batch_edges", "total_edges", "sample_edges", "sample_triangles",
-        xi.alias("xi"), scaled_estimate(xi, F.col("sample_triangles"), rounding).alias("estimate"), "phase",
-    )
-    empty = spark.createDataFrame([], "batch_id bigint, src bigint, dst bigint")
+    edges = materialize(edges.select("src", "dst", "batch_id"))
+    sizes = materialize(prefix_sizes(edges))
+    slot = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.desc("h"), F.desc("src"), F.desc("dst")))
+    h = priority_hash(seed, F.lit("evict"), F.col("batch_id"), F.col("src"), F.col("dst"))
+    # A batch that admits more edges than there are slots keeps M of them.
+    admitted = admit_edges(edges, m, seed).withColumn("h", h).withColumn("slot", slot).where(F.col("slot") <= m)
+    admitted = materialize(admitted.select("batch_id", "src", "dst"))
+    entered = fill_sample(edges, m).select("batch_id", "src", "dst").unionByName(admitted)
+    entered = materialize(entered.join(sizes, "batch_id").select("src", "dst", F.col("batch_idx").alias("entry_idx"), "last_idx"))
+    dated = _with_evictions(entered, admitted, sizes, m, seed)
+    members = materialize(dated.withColumn("exit_idx", F.coalesce(F.col("turn") - 1, "last_idx")).drop("turn"))
+    history = SampleHistory(members, sizes, m)
     return BernoulliRun(
-        sample, rep, reduce(DataFrame.unionByName, admitted_all, empty), reduce(DataFrame.unionByName, evicted_all, empty)
+        members.where("exit_idx = last_idx").select("src", "dst"), report_from_history(history, rounding), admitted, evicted_edges(history)
     )
