@@ -70,7 +70,7 @@ def jobs_of(spark, name, work):
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
 
 
-@pytest.mark.parametrize("part", ["sample", "report"])
+@pytest.mark.parametrize("part", ["sample", "report", "evicted"])
 def test_more_batches_do_not_make_more_jobs(spark, part):
     def run(batches):
         id_ = F.col("id")
