@@ -44,6 +44,15 @@ def test_replay_cuts_and_streams_an_edge_list(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected_reports(batches)
 
 
+def test_files_that_come_together_are_reported_one_by_one(spark, tmp_path):
+    lines = made_lines(330)
+    table = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, value string")
+    found = R.replay_edge_list(table, str(tmp_path), CAPACITY, batch_lines=20, files_per_trigger=7)
+    assert sorted(map(tuple, found.collect())) == expected_reports([lines[i : i + 20] for i in range(0, len(lines), 20)])
+    commits = [name for name in os.listdir(tmp_path / "state" / "checkpoint" / "commits") if name.isdigit()]
+    assert len(commits) == 3
+
+
 def test_a_stopped_replay_goes_on_without_counting_twice(spark, tmp_path):
     folder, state = tmp_path / "files", str(tmp_path / "state")
     lines = made_lines(200)
