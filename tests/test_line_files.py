@@ -1,3 +1,4 @@
+from trigon.plans.lines import lines_exact_triangle_count
 from trigon.sources.lines import parse_edge_lines, read_line_files, write_batches
 
 SCHEMA = "file_name string, line_no bigint, value string"
@@ -23,3 +24,11 @@ def test_written_batches_hold_the_lines_in_order(spark, tmp_path):
     for batch in range(4):
         text = "".join(f.read_text() for f in sorted((tmp_path / "out" / f"batch_id={batch}").glob("part-*")))
         assert text.splitlines() == [value for _, _, value in lines[batch * 30 : batch * 30 + 30]]
+
+
+def test_the_exact_count_parses_the_lines_once(spark, tmp_path):
+    rows = [("a", 1, "1 2"), ("a", 2, "2 3"), ("a", 3, "# note"), ("b", 1, "3 1"), ("b", 2, "1 3"), ("b", 3, "4 4")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, value string").write.parquet(f"{tmp_path}/edge_lines.parquet")
+    found = lines_exact_triangle_count(spark, str(tmp_path))
+    assert not found.inputFiles()  # what is left to do starts from the parsed lines
+    assert tuple(found.first()) == (5, 3, 4, 1)

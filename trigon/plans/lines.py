@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.config import new_work_dir
+from trigon.config import materialize, new_work_dir
 from trigon.operators import graph as G
 from trigon.operators.estimate import estimate_history, estimate_triangles
 from trigon.sources import lines as L
@@ -59,9 +59,9 @@ def _edges(spark, data_dir) -> DataFrame:
 
 
 def lines_exact_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines, distinct edges, vertices and triangles of the parsed files."""
-    valid = L.valid_edges(edge_lines(spark, data_dir))
-    edges = G.canonical_edges(valid)
+    """Valid lines, distinct edges, vertices and triangles of the parsed files, whose lines are parsed once."""
+    valid = materialize(L.valid_edges(edge_lines(spark, data_dir)))
+    edges = materialize(G.canonical_edges(valid))
     return G.combine_rows(
         valid.agg(F.count(F.lit(1)).alias("valid_lines")),
         edges.agg(F.count(F.lit(1)).alias("edges")),
