@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigon.config import materialize
-from trigon.functions.hashing import priority_hash, unit_hash
+from trigon.functions.hashing import guard_digits, priority_below, priority_hash, unit_hash
 from trigon.operators.estimate import report_from_history
 from trigon.operators.sampling import (
     SLACK_SIGMAS,
@@ -105,10 +105,14 @@ def _eviction_chances(entered: DataFrame, admitted: DataFrame, sizes: DataFrame,
     about ``k / M`` are kept.
     """
     turns = admitted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("k")).join(sizes, "batch_id").select(
-        F.col("batch_id").alias("turn_id"), F.col("batch_idx").alias("turn"), "k", sample_guard(F.lit(m), F.col("k"), sigmas).alias("guard")
+        F.concat_ws(":", F.lit(seed).cast("string"), F.lit("evict"), F.col("batch_id").cast("string")).alias("turn_text"),
+        F.col("batch_idx").alias("turn"), "k", guard_digits(sample_guard(F.lit(m), F.col("k"), sigmas)).alias("guard"),
     )
-    h = priority_hash(seed, F.lit("evict"), F.col("turn_id"), F.col("src"), F.col("dst"))
-    low = entered.join(F.broadcast(turns), F.col("turn") > F.col("entry_idx")).withColumn("h", h).where("h < guard")
+    # Each edge meets each later batch, so all that depends on one of them alone is made before they meet.
+    texts = entered.select("src", "dst", "entry_idx", F.concat_ws(":", F.col("src").cast("string"), F.col("dst").cast("string")).alias("edge_text"))
+    text = F.col("turn_text"), F.col("edge_text")
+    low = texts.join(F.broadcast(turns), (F.col("turn") > F.col("entry_idx")) & priority_below(F.col("guard"), *text))
+    low = low.withColumn("h", priority_hash(*text))
     chances = low.groupBy("src", "dst").agg(F.array_sort(F.collect_list(F.struct("turn", "h", "k"))).alias("chances"))
     return entered.join(chances, ["src", "dst"], "left")
 
