@@ -111,7 +111,8 @@ def _eviction_chances(entered: DataFrame, admitted: DataFrame, sizes: DataFrame,
     # Each edge meets each later batch, so all that depends on one of them alone is made before they meet.
     texts = entered.select("src", "dst", "entry_idx", F.concat_ws(":", F.col("src").cast("string"), F.col("dst").cast("string")).alias("edge_text"))
     text = F.col("turn_text"), F.col("edge_text")
-    low = texts.join(F.broadcast(turns), (F.col("turn") > F.col("entry_idx")) & priority_below(F.col("guard"), *text))
+    # The edges of a few early batches meet most later ones, so edges are spread out first.
+    low = texts.repartition("src", "dst").join(F.broadcast(turns), (F.col("turn") > F.col("entry_idx")) & priority_below(F.col("guard"), *text))
     low = low.withColumn("h", priority_hash(*text))
     chances = low.groupBy("src", "dst").agg(F.array_sort(F.collect_list(F.struct("turn", "h", "k"))).alias("chances"))
     return entered.join(chances, ["src", "dst"], "left")
