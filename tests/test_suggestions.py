@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from trigon.operators.suggestions import suggest_links
+from trigon.operators.suggestions import _near_low_degree, suggest_links
 
 
 def by_counting(edges, k):
@@ -39,3 +39,10 @@ def test_a_star_suggests_its_smallest_leaves(spark):
     found = suggested(spark, edges, hub_degree=5)
     assert found == by_counting(edges, 10) and (1, 1, 2, 1) in found and (59, 10, 10, 1) in found
     assert suggested(spark, set()) == set()
+
+
+def test_pairs_around_a_vertex_come_once(spark):
+    ends = spark.createDataFrame([(v, 0, False) for v in range(1, 6)], "vertex bigint, neighbor bigint, is_hub boolean")
+    no_hubs = spark.createDataFrame([], "vertex bigint, hubs array<bigint>")
+    found = [tuple(r) for r in _near_low_degree(ends, no_hubs).collect()]
+    assert sorted(found) == [(a, b, 1) for a in range(1, 6) for b in range(a + 1, 6)]

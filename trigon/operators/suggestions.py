@@ -25,11 +25,11 @@ def _first(rows: DataFrame, by: str, order: list, n: int) -> DataFrame:
 
 
 def _near_low_degree(ends: DataFrame, hubs_of: DataFrame) -> DataFrame:
-    """All pairs with a shared neighbour that is no hub, and how many neighbours they share in all."""
+    """All pairs with a shared neighbour that is no hub, smaller id first, and how many neighbours they share in all."""
     none = F.array().cast("array<bigint>")
     known = ends.where("not is_hub").join(hubs_of, "vertex", "left")
     lists = known.groupBy("neighbor").agg(F.collect_list(F.struct("vertex", F.coalesce("hubs", none).alias("hubs"))).alias("around"))
-    pairs = lists.select(F.explode("around").alias("a"), "around").select("a", F.explode("around").alias("b")).where("a.vertex != b.vertex")
+    pairs = lists.select(F.explode("around").alias("a"), "around").select("a", F.explode("around").alias("b")).where("a.vertex < b.vertex")
     shared_hubs = F.size(F.array_intersect("a.hubs", "b.hubs"))
     return (
         pairs.select(F.col("a.vertex").alias("vertex"), F.col("b.vertex").alias("suggested"), shared_hubs.alias("shared_hubs"))
@@ -80,9 +80,16 @@ def suggest_links(edges: DataFrame, k: int = 10, hub_degree: int = HUB_DEGREE) -
     both = edges.toDF("vertex", "neighbor").union(edges.select("dst", "src"))
     ends = materialize(both.join(hubs, "neighbor", "left").select("vertex", "neighbor", F.coalesce("is_hub", F.lit(False)).alias("is_hub")))
     hubs_of = materialize(ends.where("is_hub").groupBy("vertex").agg(F.array_sort(F.collect_list("neighbor")).alias("hubs")))
+    # Pairs around other vertices come once. Those already joined are left out before the rest is turned both ways.
+    joined = edges.select(F.least("src", "dst").alias("vertex"), F.greatest("src", "dst").alias("suggested"))
+    around = _near_low_degree(ends, hubs_of).join(joined, ["vertex", "suggested"], "left_anti")
+    ways = [F.struct(F.col(x).alias("vertex"), F.col(y).alias("suggested"), "common_neighbours") for x, y in (("vertex", "suggested"), ("suggested", "vertex"))]
+    through = _near_hubs(hubs_of, degree, k, hub_degree).union(_hubs_near_hubs(ends, hubs)).where("vertex != suggested")
+    through = through.join(ends.select("vertex", F.col("neighbor").alias("suggested")), ["vertex", "suggested"], "left_anti")
     # Pairs by shared hubs may share others too; then the first part has their full number, which is larger.
-    found = _near_low_degree(ends, hubs_of).union(_near_hubs(hubs_of, degree, k, hub_degree)).union(_hubs_near_hubs(ends, hubs))
-    new = found.join(ends.select("vertex", F.col("neighbor").alias("suggested")), ["vertex", "suggested"], "left_anti").where("vertex != suggested")
-    counted = new.groupBy("vertex", "suggested").agg(F.max("common_neighbours").alias("common_neighbours"))
-    best = _first(counted, "vertex", [F.desc("common_neighbours"), "suggested"], k)
+    # A pair that one of the parts counts too low only moves down there, so the best of all are among the best of each.
+    order = [F.desc("common_neighbours"), "suggested"]
+    found = _first(around.select(F.inline(F.array(*ways))), "vertex", order, k).union(_first(through, "vertex", order, k))
+    counted = found.groupBy("vertex", "suggested").agg(F.max("common_neighbours").alias("common_neighbours"))
+    best = _first(counted, "vertex", order, k)
     return best.select("vertex", F.col("rank").cast("bigint").alias("rank"), "suggested", "common_neighbours")
