@@ -111,3 +111,14 @@ def test_changes_apply_once(spark, tmp_path):
     assert {(r.src, r.dst) for r in J.current_edges(spark, state).collect()} == present
     last = max(J.change_reports(spark, state).collect(), key=lambda r: r.batch_id)
     assert (last.edges, last.triangles) == (len(present), len(triangles(present)))
+
+
+def test_window_batches_go_through_the_state_once(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(a, b, start + dt.timedelta(hours=h)) for h in (0, 7) for a, b in ((1, 2), (2, 3), (1, 3))]
+    spark.createDataFrame(rows, "src bigint, dst bigint, event_time timestamp").coalesce(1).write.parquet(str(tmp_path / "in"))
+    events = table_stream(spark, str(tmp_path / "in"), "src bigint, dst bigint, event_time timestamp")
+    query = J.start_window_triangles(events, str(tmp_path / "out"))
+    query.awaitTermination()
+    assert sum(op.numRowsUpdated for p in query.recentProgress for op in p.stateOperators) == len(rows)
+    assert [(r.edges, r.triangles) for r in J.window_triangles(spark, str(tmp_path / "out")).collect()] == [(3, 1)]

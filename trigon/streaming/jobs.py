@@ -373,7 +373,8 @@ def start_window_triangles(events: DataFrame, out_dir: str, duration: str = "6 h
     )
 
     def step(batch: DataFrame, epoch: int) -> None:
-        keyed = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "src", "dst")
+        # Each use of the batch would go through the streaming state again.
+        keyed = materialize(batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "src", "dst"))
         key = ["window_start", "window_end"]
         n = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("edges"))
         tri = G.triangle_counts_by(keyed, key)
