@@ -1,5 +1,7 @@
+from pyspark.sql import functions as F
+
 from trigon.plans.lines import lines_exact_triangle_count
-from trigon.sources.lines import parse_edge_lines, read_line_files, write_batches
+from trigon.sources.lines import file_quality, parse_edge_lines, read_line_files, write_batches
 
 SCHEMA = "file_name string, line_no bigint, value string"
 
@@ -32,3 +34,20 @@ def test_the_exact_count_parses_the_lines_once(spark, tmp_path):
     found = lines_exact_triangle_count(spark, str(tmp_path))
     assert not found.inputFiles()  # what is left to do starts from the parsed lines
     assert tuple(found.first()) == (5, 3, 4, 1)
+
+
+def test_pairs_are_dealt_out_in_small_parts_before_they_are_grouped(spark):
+    rows = [(f"f{i % 2}", i, f"{i % 30} {i % 7}") for i in range(200)] + [("f0", 200, "no edge")]
+    lines = spark.createDataFrame(rows, SCHEMA).withColumn("file_time", F.lit("2026-03-02").cast("timestamp"))
+    found = file_quality(lines, task_lines=50)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_name" in plan and ", 5), REPARTITION_BY_NUM" in plan
+    expected = {}
+    for name, _, value in rows[:-1]:
+        a, b = sorted(map(int, value.split()))
+        expected.setdefault(name, []).append((a, b))
+    for r in found.collect():
+        pairs = [p for p in expected[r.file_name] if p[0] != p[1]]
+        loops = len(expected[r.file_name]) - len(pairs)
+        assert (r.valid_lines, r.self_loops, r.repeated_edges) == (100, loops, len(pairs) - len(set(pairs)))
+        assert r.invalid_lines == (r.file_name == "f0")

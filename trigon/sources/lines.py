@@ -18,6 +18,7 @@ from trigon.functions.parsing import TOKENS, strict_line_fields, token_fields, w
 from trigon.streaming.sources import number_lines
 
 BATCH_LINES = 40_000
+TASK_LINES = 1_000_000  # lines whose pairs one task keeps in memory to find repeats
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -90,8 +91,12 @@ def split_valid_and_invalid(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     )
 
 
-def file_quality(lines: DataFrame) -> DataFrame:
-    """Per file: lines, valid and invalid lines, self-loops, lines repeating an earlier pair of the file."""
+def file_quality(lines: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
+    """Per file: lines, valid and invalid lines, self-loops, lines repeating an earlier pair of the file.
+
+    Few pairs come twice, so they are not grouped where they are read, in
+    pieces as large as the files allow, but in parts of about ``task_lines``.
+    """
     p = parsed_lines(lines.select("file_name", "file_time", "value"))
     per_file = p.groupBy("file_name").agg(
         F.min("file_time").alias("file_time"),
@@ -99,9 +104,12 @@ def file_quality(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
         F.count(F.when(F.col("reason").isNull() & (F.col("src") == F.col("dst")), 1)).alias("self_loops"),
     )
+    key = ["file_name", "a", "b"]
     pairs = (
         p.where(F.col("reason").isNull() & (F.col("src") != F.col("dst")))
-        .groupBy("file_name", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .select("file_name", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .repartition(lines.count() // task_lines + 1, *key)
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("file_name")
         .agg(F.sum(F.col("_n") - 1).alias("repeated_edges"))
