@@ -122,3 +122,18 @@ def test_window_batches_go_through_the_state_once(spark, tmp_path):
     query.awaitTermination()
     assert sum(op.numRowsUpdated for p in query.recentProgress for op in p.stateOperators) == len(rows)
     assert [(r.edges, r.triangles) for r in J.window_triangles(spark, str(tmp_path / "out")).collect()] == [(3, 1)]
+
+
+def test_a_store_finds_its_last_epoch_without_a_job(spark, tmp_path):
+    store, context = EpochStore(spark, str(tmp_path / "table")), spark.sparkContext
+    assert store.latest() is None and store.read_latest_before(3, "n bigint").collect() == []
+    for epoch in (0, 1, 10):
+        assert store.write(spark.range(epoch, epoch + 1).withColumnRenamed("id", "n"), epoch)
+    os.makedirs(f"{store.root}/epoch=11")  # begun, not committed
+    context.setJobGroup("lookups", "")
+    assert (store.latest(), store.latest_before(10), store.latest_before(0)) == (10, 1, None)
+    assert not store.write(spark.range(5), 10)
+    last, everything = store.read_latest_before(11, "n bigint"), store.read_all("n bigint", before=10)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("lookups")
+    assert [r.n for r in last.collect()] == [10] and sorted(r.n for r in everything.collect()) == [0, 1]
