@@ -137,3 +137,14 @@ def test_a_store_finds_its_last_epoch_without_a_job(spark, tmp_path):
     context.setLocalProperty("spark.jobGroup.id", None)
     assert not context.statusTracker().getJobIdsForGroup("lookups")
     assert [r.n for r in last.collect()] == [10] and sorted(r.n for r in everything.collect()) == [0, 1]
+
+
+def test_stream_state_stores_only_what_a_batch_changed_unless_told_otherwise(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    spark.conf.unset(key)
+    J.use_rocksdb_state(spark)
+    assert spark.conf.get(key) == "true"
+    spark.conf.set(key, "false")
+    J.use_rocksdb_state(spark)
+    assert spark.conf.get(key) == "false"
+    spark.conf.unset(key)
