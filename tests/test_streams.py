@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute import sample, simple, triangles
 from trigon.streaming import jobs as J
@@ -72,6 +73,27 @@ def test_estimators_keep_their_sample(spark, tmp_path, start):
     assert not os.path.exists(f"{state}/sample/epoch=0")
 
 
+def test_batches_that_come_together_are_reported_as_if_they_came_in_turn(spark, tmp_path):
+    edges = [own for seed in (5, 6) for own in made_edges(18, seed)]
+    write = line_files(tmp_path / "lines", edges)
+    number = F.regexp_extract("file_name", r"([0-9]+)\.txt", 1).cast("bigint")
+
+    def run(name, files, numbered):
+        lines = line_file_stream(spark, str(tmp_path / "lines"), files)
+        state = str(tmp_path / name)
+        J.start_bernoulli_estimator(lines.withColumn("batch_id", number) if numbered else lines, state, capacity=30).awaitTermination()
+        store = EpochStore(spark, f"{state}/sample")
+        tables = J.estimator_reports(spark, state), J.sample_changes(spark, state), store.read(store.latest()).select("src", "dst")
+        return [sorted(map(tuple, table.collect())) for table in tables], store.latest()
+
+    for new in write:
+        new()
+    in_turn, last = run("one", 1, numbered=False)
+    assert last == 7 and {r[-1] for r in in_turn[0]} == {"fill", "top_up", "replace"}
+    together, last = run("many", 3, numbered=True)
+    assert last == 2 and together == in_turn
+
+
 def test_ingest_keeps_each_line_once(spark, tmp_path):
     edges, folder, state = made_edges(10), tmp_path / "lines", str(tmp_path / "state")
     run_with_faults(lambda: J.start_edge_ingest(line_file_stream(spark, str(folder)), state), state, line_files(folder, edges))

@@ -40,10 +40,13 @@ def admission(seed) -> F.Column:
     return unit_hash(seed, F.lit("admit"), F.col("src"), F.col("dst"))
 
 
-def admit_edges(edges: DataFrame, capacity: int, seed) -> DataFrame:
-    """Edges of replace-phase batches admitted with probability M / t: batch_id, src, dst."""
+def admit_edges(edges: DataFrame, capacity: int, seed, seen: int = 0) -> DataFrame:
+    """Edges of replace-phase batches admitted with probability M / t: batch_id, src, dst.
+
+    ``seen`` edges came before those given.
+    """
     m = check_capacity(capacity)
-    sizes = prefix_sizes(edges).where(F.col("prev_total") >= m).select("batch_id", "total_edges")
+    sizes = prefix_sizes(edges).where(F.col("prev_total") + seen >= m).select("batch_id", (F.col("total_edges") + seen).alias("total_edges"))
     return (
         edges.join(sizes, "batch_id")
         .where(admission(seed) < F.lit(float(m)) / F.col("total_edges").cast("double"))
@@ -96,6 +99,7 @@ class BernoulliRun:
     report: DataFrame
     admitted: DataFrame
     evicted: DataFrame
+    history: SampleHistory
 
 
 def _eviction_chances(entered: DataFrame, admitted: DataFrame, sizes: DataFrame, m: int, seed, sigmas: float) -> DataFrame:
@@ -151,7 +155,9 @@ def _with_evictions(entered: DataFrame, admitted: DataFrame, sizes: DataFrame, m
         sigmas = 4 * sigmas + SLACK_SIGMAS  # hardly ever: widen the guard
 
 
-def bernoulli_history(edges: DataFrame, capacity: int, seed, rounding: str = "factor") -> BernoulliRun:
+def bernoulli_history(
+    edges: DataFrame, capacity: int, seed, rounding: str = "factor", before: DataFrame | None = None, seen: int = 0
+) -> BernoulliRun:
     """Runs the sampler over the batches of ``edges`` (distinct edges with their first batch_id).
 
     The result is that of :func:`bernoulli_step` applied batch by batch. Which
@@ -159,14 +165,22 @@ def bernoulli_history(edges: DataFrame, capacity: int, seed, rounding: str = "fa
     ``M * (1 + ln(t / M))`` do. When each of them leaves is found for all
     batches together, and each triangle among them is listed once with the
     span in which it is sampled.
+
+    A run can go on from an earlier one, given the sample ``before`` that it left
+    and the number of edges ``seen`` until then. That sample then counts as a
+    first batch, with a ``batch_id`` of -1.
     """
     m = check_capacity(capacity)
-    edges = materialize(edges.select("src", "dst", "batch_id"))
-    sizes = materialize(prefix_sizes(edges))
+    new = edges = materialize(edges.select("src", "dst", "batch_id"))
+    if before is not None:
+        edges = materialize(before.select("src", "dst", F.lit(-1).cast("bigint").alias("batch_id")).unionByName(new))
+    gone = seen - min(seen, m)  # seen, and no longer in the sample
+    totals = {name: F.col(name) + gone for name in ("total_edges", "prev_total")}
+    sizes = materialize(prefix_sizes(edges).withColumns(totals))
     slot = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.desc("h"), F.desc("src"), F.desc("dst")))
     h = priority_hash(seed, F.lit("evict"), F.col("batch_id"), F.col("src"), F.col("dst"))
     # A batch that admits more edges than there are slots keeps M of them.
-    admitted = admit_edges(edges, m, seed).withColumn("h", h).withColumn("slot", slot).where(F.col("slot") <= m)
+    admitted = admit_edges(new, m, seed, seen).withColumn("h", h).withColumn("slot", slot).where(F.col("slot") <= m)
     admitted = materialize(admitted.select("batch_id", "src", "dst"))
     entered = fill_sample(edges, m).select("batch_id", "src", "dst").unionByName(admitted)
     entered = materialize(entered.join(sizes, "batch_id").select("src", "dst", F.col("batch_idx").alias("entry_idx"), "last_idx"))
@@ -174,5 +188,5 @@ def bernoulli_history(edges: DataFrame, capacity: int, seed, rounding: str = "fa
     members = materialize(dated.withColumn("exit_idx", F.coalesce(F.col("turn") - 1, "last_idx")).drop("turn"))
     history = SampleHistory(members, sizes, m)
     return BernoulliRun(
-        members.where("exit_idx = last_idx").select("src", "dst"), report_from_history(history, rounding), admitted, evicted_edges(history)
+        members.where("exit_idx = last_idx").select("src", "dst"), report_from_history(history, rounding), admitted, evicted_edges(history), history
     )
