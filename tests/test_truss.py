@@ -1,6 +1,7 @@
 import random
 
 from tests.brute import clique, triangles
+from trigon.operators import truss as rounds
 from trigon.operators.truss import truss_numbers
 
 
@@ -42,3 +43,15 @@ def test_truss_of_cliques_and_lone_edges(spark):
     assert {truss[e] for e in clique(7)} == {7}
     assert truss[100, 101] == truss[101, 102] == 2 and truss[6, 200] == truss[7, 200] == 3
     assert found(spark, set()) == {}
+
+
+def test_only_edges_near_a_fallen_bound_are_looked_at_again(spark, monkeypatch):
+    at = [(x, y) for x in range(6) for y in range(6)]
+    steps = [(x, y, x + i, y + j) for x, y in at for i, j in ((0, 1), (1, 0), (1, 1)) if max(x + i, y + j) < 6]
+    net = {(100 + 10 * a + b, 100 + 10 * c + d) for a, b, c, d in steps}  # its bounds fall from the rim inwards
+    looked_at, fallen = [], rounds._fallen
+    monkeypatch.setattr(rounds, "_fallen", lambda edges, n, bounds: looked_at.append(n) or fallen(edges, n, bounds))
+    monkeypatch.setattr(rounds, "FEW", 50)  # large and small rounds
+    edges = {*clique(8), *net}
+    assert found(spark, edges) == peeled(edges)
+    assert looked_at[0] > 168 and len(looked_at) > 2 and max(looked_at[1:]) < 168  # the clique has 168

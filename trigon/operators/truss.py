@@ -6,25 +6,33 @@ its densest part is deep, and more. Here every edge starts with its number of
 triangles as an upper bound. In each round a triangle is as good as the lowest bound of its
 edges, and an edge's bound falls to the largest h for which h of its
 triangles are at least h good. The bounds settle at the truss numbers less two,
-as a rule after a few dozen rounds, whatever the depth.
+as a rule after a few dozen rounds, whatever the depth. After the first round,
+only edges are looked at again that share a triangle with one whose bound has
+just fallen below theirs. They soon are few, so most rounds are cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigon.config import materialize
+from trigon.config import materialize, new_work_dir
 from trigon.operators.graph import list_triangles
 
 EDGE = ["src", "dst"]
+FEW = 1 << 18  # so many rows are sent to all tasks, and the larger table they are joined to stays where it is
 
 
-def _triangle_edges(edges: DataFrame) -> DataFrame:
-    """Each triangle's number with each of its three edges."""
-    corners = list_triangles(edges).withColumn("triangle", F.monotonically_increasing_id())
-    pairs = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ("ab", "ac", "bc")]
-    return corners.select("triangle", F.inline(F.array(*pairs)))
+def _closing_vertices(edges: DataFrame) -> DataFrame:
+    """Each edge that is in any triangle, with the third vertices of its triangles."""
+    sides = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst"), F.col(z).alias("third")) for x, y, z in ("abc", "acb", "bca")]
+    return list_triangles(edges).select(F.inline(F.array(*sides))).groupBy(*EDGE).agg(F.collect_list("third").alias("thirds"))
+
+
+def _other_sides(triangles: DataFrame, *keep: Column | str) -> DataFrame:
+    """The two other edges of each triangle, given an edge and the ``third`` vertex."""
+    sides = [F.struct(F.least(end, "third").alias("src"), F.greatest(end, "third").alias("dst")) for end in EDGE]
+    return triangles.select(*keep, F.inline(F.array(*sides)))
 
 
 def _settled_height(levels: Column) -> Column:
@@ -38,25 +46,51 @@ def _settled_height(levels: Column) -> Column:
     return F.aggregate(levels, start, step, lambda acc: acc["height"])
 
 
+def _handy(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, sent to all tasks if there are few; ``n`` is their number or more."""
+    return F.broadcast(rows) if n <= FEW else rows
+
+
+def _fallen(looked_at: DataFrame, n: int, bounds: DataFrame) -> DataFrame:
+    """The edges of ``looked_at`` (with bound, thirds; ``n`` triangles in all) whose bound falls, with the new one."""
+    triangles = looked_at.select(*EDGE, F.col("bound").alias("own"), F.explode("thirds").alias("third"))
+    sides = _handy(_other_sides(triangles, F.col("src").alias("of_src"), F.col("dst").alias("of_dst"), "own", "third"), 2 * n)
+    edge = ["of_src", "of_dst", "own"]
+    # All that follows is done per edge, so rows are dealt out by edge once.
+    met = bounds.join(sides, EDGE).select(*edge, "third", "bound").repartition("of_src", "of_dst")
+    levels = met.groupBy(*edge, "third").agg(F.min("bound").alias("level")).groupBy(*edge, "level").agg(F.count("level").alias("n"))
+    per_edge = levels.groupBy(*edge).agg(F.sort_array(F.collect_list(F.struct("level", "n")), asc=False).alias("levels"))
+    heights = per_edge.select(F.col("of_src").alias("src"), F.col("of_dst").alias("dst"), "own", _settled_height(F.col("levels")).alias("bound"))
+    return heights.where("bound < own").drop("own")
+
+
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``src``, ``dst`` and ``truss`` of every edge of a simple graph: the largest k whose k-truss holds the edge.
 
     An edge in no triangle has truss 2. Levels are counted per edge before they
     are put in a list, so the list of an edge in very many triangles stays
-    short. Each round's bounds are checkpointed.
+    short. Each round adds only the bounds that have fallen. As bounds never rise,
+    the lowest of an edge is the one that holds.
     """
+    folder, rounds = new_work_dir(edges.sparkSession, "truss"), 0
     edges = materialize(edges.select(*EDGE))
-    links = materialize(_triangle_edges(edges))
-    bounds = materialize(links.groupBy(*EDGE).agg(F.count("triangle").alias("bound")))
-    total = None
-    while True:
-        # Bounds only fall, so an equal sum means that none has changed.
-        before, total = total, bounds.agg(F.sum("bound")).first()[0]
-        if total == before:
-            break
-        level = F.min("bound").over(Window.partitionBy("triangle"))
-        levels = links.join(bounds, EDGE).select(*EDGE, level.alias("level")).groupBy(*EDGE, "level").agg(F.count("level").alias("n"))
-        per_edge = levels.groupBy(*EDGE).agg(F.sort_array(F.collect_list(F.struct("level", "n")), asc=False).alias("levels"))
-        bounds = materialize(per_edge.select(*EDGE, _settled_height(F.col("levels")).alias("bound")))
+    closing = materialize(_closing_vertices(edges))
+    looked_at = closing.select(*EDGE, F.size("thirds").cast("bigint").alias("bound"), "thirds")
+    bounds = looked_at.drop("thirds")
+    looked_at = looked_at.where("bound > 1")  # an edge in a triangle stays at one at least
+    while n := looked_at.agg(F.sum(F.size("thirds"))).first()[0]:
+        # Unlike a checkpoint, a table read back brings no conditions along, which would pile up over the rounds.
+        path, rounds = f"{folder}/round={rounds}", rounds + 1
+        _fallen(looked_at, n, bounds).write.parquet(path)
+        fallen = edges.sparkSession.read.schema("src bigint, dst bigint, bound bigint").parquet(path)
+        bounds = bounds.unionByName(fallen)
+        # Every fallen edge has a triangle among the n, and each of them has two other edges.
+        changed = n if n <= FEW else fallen.count()
+        triangles = closing.join(_handy(fallen, changed), EDGE).select(*EDGE, "bound", F.explode("thirds").alias("third"))
+        felt = _handy(_other_sides(triangles, "bound").groupBy(*EDGE).agg(F.min("bound").alias("felt")), 2 * n)
+        lowest = bounds.join(felt, EDGE).groupBy(*EDGE).agg(F.min("bound").alias("bound"), F.first("felt").alias("felt"))
+        again = _handy(lowest.where("felt < bound").drop("felt"), 2 * n)
+        looked_at = materialize(closing.join(again, EDGE).select(*EDGE, "bound", "thirds"))
+    lowest = bounds.groupBy(*EDGE).agg(F.min("bound").alias("bound"))
     truss = F.coalesce(F.col("bound"), F.lit(0)) + 2
-    return edges.join(bounds, EDGE, "left").select(*EDGE, truss.cast("bigint").alias("truss"))
+    return edges.join(lowest, EDGE, "left").select(*EDGE, truss.cast("bigint").alias("truss"))
